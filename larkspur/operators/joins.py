@@ -1,0 +1,32 @@
+"""Joins against small sides, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped to every task as a broadcast.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`broadcast(side)` when it has at most `limit` rows, else `side`.
+
+    Above the limit the join falls back to a shuffle join that adaptive
+    execution can still turn into a broadcast if the side shrinks at run
+    time. The count reads at most limit + 1 rows.
+    """
+    n = side.limit(limit + 1).count()
+    return F.broadcast(side) if n <= limit else side
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str] | Column,
+    how: str = "inner",
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    return big.join(broadcast_if_small(small, limit), on, how)
