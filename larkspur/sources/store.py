@@ -58,12 +58,17 @@ def publish(spark: SparkSession, root: str, version: str) -> None:
     out.close()
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Newest published version under `root`, or None."""
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    """Published versions under `root`, oldest first."""
     p, fs = _fs(spark, os.path.join(root, MARKERS))
     if not fs.exists(p):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Newest published version under `root`, or None."""
+    names = published_versions(spark, root)
     return names[-1] if names else None
 
 
@@ -72,11 +77,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def current_path(spark: SparkSession, root: str, table: str) -> str | None:
+    """Folder of the newest published version that wrote `table`.
+
+    A publication may carry only some tables (say, a renamed lender
+    dimension); the other tables keep their earlier published versions.
+    """
+    for version in reversed(published_versions(spark, root)):
+        path = table_path(root, table, version)
+        if exists(spark, path):
+            return path
+    return None
+
+
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """The published version of `table`, or None before the first publish
-    (or when that version did not write this table)."""
-    version = current_version(spark, root)
-    if version is None:
-        return None
-    path = table_path(root, table, version)
-    return spark.read.parquet(path) if exists(spark, path) else None
+    """The published version of `table`, or None before its first publish."""
+    path = current_path(spark, root, table)
+    return spark.read.parquet(path) if path else None
