@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing whitespace, Unicode-aware, including the ASCII
-# information separators that Python's str.strip also removes.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-_INNER_SPACE = r"(?U)[\s\x1c-\x1f]+"
+# Every character Python's str.isspace() accepts: ASCII whitespace, the
+# information separators, NEL, no-break space and the Unicode spaces.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+    "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+_INNER_SPACE = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE) + "]+"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -23,8 +26,11 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove all leading and trailing whitespace (tabs included)."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove all leading and trailing whitespace (tabs included).
+
+    `btrim` with an explicit character set: no regular expression per row.
+    """
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def collapse_spaces(c: str | Column) -> Column:
@@ -41,28 +47,39 @@ def blank_to_null(c: str | Column) -> Column:
 def parse_integer(c: str | Column) -> Column:
     """Integer of text that is an optional sign and digits after trimming.
 
-    '1.0', '2024.0', '9x' and out-of-range numbers give NULL.
+    '1.0', '2024.0', '9x' and out-of-range numbers give NULL (a strict
+    `try_cast`, which accepts nothing else).
     """
-    t = strip(c)
-    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint"))
+    return strip(c).try_cast("bigint")
+
+
+_DOUBLE_MAX = 1.7976931348623157e308
+# A type suffix ('1d', '2F') or a hexadecimal form, both of which the double
+# cast would otherwise accept.
+_NON_DECIMAL_FORM = r"[dDfF][\s\x1c-\x1f\x85\xa0]*$|[xX]"
 
 
 def parse_double(c: str | Column) -> Column:
     """Double of a finite decimal or exponent number, else NULL.
 
-    NaN, infinity spellings and overflowing exponents give NULL.
+    `try_cast` to double also accepts NaN and infinity spellings, a type
+    suffix and hexadecimal; `abs(d) <= MAX` refuses NaN and infinities in
+    one comparison, and the suffix/hex test runs on the raw value, so the
+    trimmed text is parsed only once per reference of the result.
     """
-    t = strip(c)
-    d = F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != float("inf")), d)
+    v = col_of(c)
+    d = strip(v).try_cast("double")
+    return F.when((F.abs(d) <= _DOUBLE_MAX) & ~v.rlike(_NON_DECIMAL_FORM), d)
 
 
-def is_integer_text(c: str | Column) -> Column:
-    return strip(c).rlike(_INTEGER_TEXT)
+def is_integer_text(trimmed: str | Column) -> Column:
+    """Trimmed text is an optional sign and digits."""
+    return col_of(trimmed).rlike(_INTEGER_TEXT)
 
 
-def is_decimal_text(c: str | Column) -> Column:
-    return parse_double(c).isNotNull()
+def is_decimal_text(trimmed: str | Column) -> Column:
+    """Trimmed text is a finite decimal or exponent number."""
+    return parse_double(trimmed).isNotNull()
 
 
 def normalize_state(c: str | Column = "state_code") -> Column:

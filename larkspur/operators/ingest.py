@@ -44,16 +44,18 @@ def rule_failures(df: DataFrame) -> list[tuple[str, Column]]:
     never = F.lit(False)
     year, lei = F.col("activity_year"), F.col("lei")
     action, amount = F.col("action_taken"), F.col("loan_amount")
+    # Each typed column is referenced once, so the pushed-down filter parses
+    # every field only one time per row.
     return [
         ("missing_activity_year", year.isNull() if "activity_year" in cols else never),
         ("missing_lei", lei.isNull() if "lei" in cols else never),
         (
             "invalid_action_taken",
-            (action.isNull() | ~action.between(1, 8)) if "action_taken" in cols else never,
+            ~F.coalesce(action.isin(*schema.ACTION_CODES), F.lit(False)) if "action_taken" in cols else never,
         ),
         (
             "invalid_loan_amount",
-            (amount.isNotNull() & (amount <= 0)) if "loan_amount" in cols else never,
+            F.coalesce(amount <= 0, F.lit(False)) if "loan_amount" in cols else never,
         ),
     ]
 
@@ -70,14 +72,26 @@ def from_conventional_files(df: DataFrame) -> DataFrame:
     return df.filter(conventional_file_name(F.col("source_file")))
 
 
+def failing_any(df: DataFrame) -> Column:
+    """True when at least one ingest rule fails (never NULL)."""
+    out = None
+    for _, cond in rule_failures(df):
+        out = cond if out is None else out | cond
+    return out
+
+
 def valid_records(tagged: DataFrame) -> DataFrame:
-    """Rows passing every rule, without the reason column; repeats kept."""
-    return tagged.filter(F.col("rejection_reason") == "").drop("rejection_reason")
+    """Rows passing every rule, without the reason column; repeats kept.
+
+    The filter tests the rules on the typed columns directly rather than
+    comparing the joined reason text, which keeps the pushed-down predicate
+    small."""
+    return tagged.filter(~failing_any(tagged)).drop("rejection_reason")
 
 
 def rejected_records(tagged: DataFrame) -> DataFrame:
     """Rows failing at least one rule, with their reasons; repeats kept."""
-    return tagged.filter(F.col("rejection_reason") != "")
+    return tagged.filter(failing_any(tagged))
 
 
 def canonical_geography_columns() -> dict[str, Column]:

@@ -38,13 +38,22 @@ def source_columns_of(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in schema.LINEAGE_COLUMNS]
 
 
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def read_raw_records(lines: DataFrame, tokens: Sequence[str] = schema.NULL_TOKENS) -> DataFrame:
-    """Raw lines as text with the missing-value markers turned into NULL."""
+    """Raw lines as text with the missing-value markers turned into NULL.
+
+    The projection is handed to Spark as SQL text in one call, so a
+    hundred-column record costs one plan-building round trip.
+    """
     cols = source_columns_of(lines)
-    return lines.select(
-        F.col("source_file"), F.col("source_row").cast("bigint").alias("source_row"),
-        *[null_tokens(c, tokens) for c in cols],
-    )
+    listed = ", ".join(_sql_text(t) for t in tokens)
+    exprs = ["source_file", "CAST(source_row AS BIGINT) AS source_row"] + [
+        f"CASE WHEN `{c}` IN ({listed}) THEN NULL ELSE `{c}` END AS `{c}`" for c in cols
+    ]
+    return lines.selectExpr(*exprs)
 
 
 def csv_reader(spark: SparkSession, *, header: bool = True):
