@@ -17,7 +17,7 @@ from larkspur import schema
 from larkspur.functions import measures as M
 from larkspur.functions.filters import Filters, apply_filters
 from larkspur.functions.text import blank_to_null, collapse_spaces, parse_integer, strip, upper_trim
-from larkspur.operators.joins import join_small
+from larkspur.operators.joins import broadcast_if_small, join_small
 
 
 # --- rankings over records --------------------------------------------------
@@ -204,7 +204,7 @@ def warehouse_leis(dim_lender: DataFrame) -> DataFrame:
 
 def filers_in_warehouse(filers: DataFrame, dim_lender: DataFrame) -> DataFrame:
     return filers.filter(F.col("lei").isNotNull()).join(
-        F.broadcast(warehouse_leis(dim_lender)), "lei", "left_semi"
+        broadcast_if_small(warehouse_leis(dim_lender)), "lei", "left_semi"
     ).select("payload_id", "lei", "lender_name", "source_year")
 
 
@@ -250,7 +250,7 @@ def apply_lender_names(dim_lender: DataFrame, resolved: DataFrame) -> DataFrame:
         F.col("lei").alias("norm_lei"), F.col("lender_name").alias("new_name")
     )
     joined = dim_lender.withColumn("norm_lei", upper_trim("lei")).join(
-        F.broadcast(matched), "norm_lei", "left"
+        broadcast_if_small(matched), "norm_lei", "left"
     )
     return joined.select(
         "lender_key", "lei", F.coalesce("new_name", "lender_name").alias("lender_name"),

@@ -62,12 +62,16 @@ def _extend(existing: DataFrame | None, new_members: DataFrame, key: str, what:
 
 # --- staging ------------------------------------------------------------------
 
-def file_ranks(df: DataFrame) -> DataFrame:
-    """Rank of each distinct source file in name order (one row per file)."""
+def file_ranks(files: DataFrame) -> DataFrame:
+    """Rank of each distinct source file in name order (one row per file).
+
+    The window runs over the file names only, a set bounded by the landing
+    folder's listing, never over records.
+    """
     from pyspark.sql import Window
 
-    files = df.select("source_file").distinct()
-    return files.withColumn("file_rank", F.row_number().over(Window.orderBy("source_file")).cast("bigint"))
+    names = files.select("source_file").distinct()
+    return names.withColumn("file_rank", F.row_number().over(Window.orderBy("source_file")).cast("bigint"))
 
 
 def profile_hash(cols: Sequence[str] = schema.PROFILE_HASH_COLUMNS) -> Column:
@@ -75,23 +79,27 @@ def profile_hash(cols: Sequence[str] = schema.PROFILE_HASH_COLUMNS) -> Column:
     return F.sha2(F.concat_ws("|", *[F.coalesce(strip(c), F.lit("")) for c in cols]), 256)
 
 
-def stage_records(valid: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def stage_records(valid: DataFrame, loaded_at: dt.datetime, files: DataFrame | None = None) -> DataFrame:
     """Staged records: the 98 staged source columns with a unique row id
     (increasing in (source_file, source_row) order), one load stamp and the
-    applicant-profile hash. The row id is (file rank << 40) + source_row, so
-    no global sort or window over records is needed."""
+    applicant-profile hash.
+
+    The row id is (file rank << 40) + source_row, so no global sort or
+    window over records is needed. `files` lists the input's file names
+    (for example the ingest manifest); the ranks table has one row per file
+    and is broadcast. Without it the names are taken from `valid`.
+    """
     from larkspur.operators.columns import normalize_columns
 
     v = normalize_columns(valid)
-    ranks = broadcast_if_small(file_ranks(v))
+    ranks = F.broadcast(file_ranks(files if files is not None else v))
     staged_cols = [c for c in schema.STAGED_SOURCE_COLUMNS if c in v.columns]
-    out = v.join(ranks, "source_file").select(
+    return v.join(ranks, "source_file").select(
         (F.shiftleft(F.col("file_rank"), FILE_RANK_SHIFT) + F.col("source_row")).alias("stg_row_id"),
         "source_file", "source_row", *staged_cols,
         F.lit(loaded_at).cast("timestamp").alias("load_timestamp"),
         profile_hash().alias("profile_hash"),
     )
-    return out
 
 
 def canonical_geography(staging: DataFrame) -> DataFrame:

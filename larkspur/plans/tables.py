@@ -23,9 +23,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A table stored as a few large row groups is read by a few tasks; when
+    the scan has fewer partitions than the session's parallelism, the rows
+    are hash-partitioned on `keys` (deterministic, so a retried task sees
+    the same rows). Large inputs already have far more splits than cores
+    and are left untouched, so this never adds a shuffle at scale. Column
+    pruning still applies below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register lines as text with missing-value markers turned into NULL."""
-    return read_raw_records(read_table(spark, tables_dir, "loan_applications"))
+    lines = spread(read_table(spark, tables_dir, "loan_applications"), ("source_file", "source_row"))
+    return read_raw_records(lines)
 
 
 def typed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

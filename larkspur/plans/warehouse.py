@@ -53,6 +53,7 @@ def build_warehouse_from(
     clean: DataFrame,
     root: str,
     loaded_at: dt.datetime | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Load `clean` records into the warehouse under `root`; returns the
     thirteen check rows. Raises (publishing nothing) when a column is
@@ -60,13 +61,14 @@ def build_warehouse_from(
     missing = missing_staging_columns(clean)
     if missing:
         raise SchemaViolation(f"clean input lacks staging columns: {missing}")
-    if clean.isEmpty():
-        raise SchemaViolation("clean input is empty")
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = store.new_version()
 
-    staging_path = store.write_version(warehouse.stage_records(clean, loaded_at), root, "staging", version)
+    staged = warehouse.stage_records(clean, loaded_at, files)
+    staging_path = store.write_version(staged, root, "staging", version)
     staging = spark.read.parquet(staging_path)
+    if staging.isEmpty():
+        raise SchemaViolation("clean input is empty")
 
     dims: dict[str, DataFrame] = {}
     key_of = {
@@ -131,9 +133,15 @@ def star(fact: DataFrame, dims: dict[str, DataFrame], need: tuple[str, ...] = ("
 
 # --- jobs over a tables folder ----------------------------------------------------
 
+def source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct file names of the landed lines (one dictionary-encoded column)."""
+    return tables.read_table(spark, tables_dir, "loan_applications").select("source_file").distinct()
+
+
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.stage_records(
-        tables.valid_lines(spark, tables_dir), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        tables.valid_lines(spark, tables_dir), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        source_files(spark, tables_dir),
     )
 
 
@@ -176,13 +184,15 @@ def geographic_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _built(spark: SparkSession, tables_dir: str) -> str:
     root = fresh_work_dir(spark, "warehouse")
-    build_warehouse_from(spark, tables.valid_lines(spark, tables_dir), root)
+    build_warehouse_from(spark, tables.valid_lines(spark, tables_dir), root, files=source_files(spark, tables_dir))
     return root
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_work_dir(spark, "warehouse")
-    return build_warehouse_from(spark, tables.valid_lines(spark, tables_dir), root)
+    return build_warehouse_from(
+        spark, tables.valid_lines(spark, tables_dir), root, files=source_files(spark, tables_dir)
+    )
 
 
 def validate_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
