@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.operators import geography, metrics
 from larkspur.plans import tables
+from larkspur.plans.reference_sql import with_valid
 
 # Default selection for the county-level views: a state and one of its
 # counties.
@@ -81,3 +82,26 @@ def top_counties(
 ) -> DataFrame:
     mart = metrics.county_volume(tables.lending_records(spark, tables_dir))
     return geography.top_counties(mart, year, state, purpose, k)
+
+
+TOP_COUNTIES_SQL = with_valid("""
+, per AS (SELECT state, county, count(*) FILTER (WHERE action_taken <> 6) AS volume
+          FROM valid GROUP BY state, county HAVING count(*) FILTER (WHERE action_taken <> 6) > 0)
+SELECT (row_number() OVER (ORDER BY volume DESC, state, county))::INTEGER AS position, state, county,
+  CASE WHEN upper(county) = 'UNKNOWN' THEN 'Unknown county' ELSE state || ' · ' || county END AS label, volume
+FROM per ORDER BY volume DESC, state, county LIMIT 8
+""")
+
+STATE_COMPARISON_SQL = with_valid("""
+, s AS (SELECT * FROM (VALUES ('CA', '06', 'California'), ('FL', '12', 'Florida'), ('IL', '17', 'Illinois'),
+                              ('NY', '36', 'New York'), ('TX', '48', 'Texas')) t(state, code, name))
+, per AS (SELECT state, count(*) AS records, count(*) FILTER (WHERE action_taken <> 6) AS volume,
+            count(*) FILTER (WHERE action_taken IN (1, 2, 3)) AS decisions,
+            count(*) FILTER (WHERE action_taken = 1) AS originations,
+            count(*) FILTER (WHERE action_taken = 3) AS denials
+          FROM valid GROUP BY state)
+SELECT (row_number() OVER (ORDER BY volume DESC, s.code))::INTEGER AS position, s.code, per.state, s.name,
+  records, volume, decisions, originations, denials,
+  originations::DOUBLE / nullif(decisions, 0) AS origination_rate, denials::DOUBLE / nullif(decisions, 0) AS denial_rate
+FROM per JOIN s ON s.state = per.state WHERE volume > 0
+""")
