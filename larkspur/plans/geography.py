@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from larkspur.operators import geography, metrics
 from larkspur.plans import tables
 from larkspur.plans.reference_sql import with_valid
+from larkspur.session import fresh_work_dir
+from larkspur.sources import store
+from larkspur.sources.reference_files import file_sha256, read_gazetteer_file
 
 # Default selection for the county-level views: a state and one of its
 # counties.
@@ -23,16 +26,50 @@ def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.geography_metrics(tables.lending_records(spark, tables_dir))
 
 
-def county_reference(spark: SparkSession, tables_dir: str, vintage: str = "2024") -> DataFrame:
+def _county_ref(spark: SparkSession, tables_dir: str, vintage: str = "2024") -> DataFrame:
     return geography.county_reference(tables.read_table(spark, tables_dir, "county_gazetteer"), vintage=vintage)
 
 
+def county_reference(spark: SparkSession, tables_dir: str, vintage: str = "2024") -> DataFrame:
+    """Verify the gazetteer table, publish the reference with a checksum of
+    its rows under a fresh working folder and return the published rows."""
+    gazetteer = tables.read_table(spark, tables_dir, "county_gazetteer")
+    checksum = geography.gazetteer_checksum(gazetteer).first()["sha256"]
+    root = fresh_work_dir(spark, "county-reference")
+    publish_county_reference(spark, gazetteer, checksum, root, vintage)
+    return store.read_current(spark, root, "ref_county")
+
+
+def publish_county_reference(
+    spark: SparkSession, gazetteer: DataFrame, checksum: str, root: str, vintage: str = "2024"
+) -> str:
+    """Verify and publish the county reference with the source's checksum
+    recorded next to it; returns the published version."""
+    ref = geography.county_reference(gazetteer, vintage=vintage)
+    version = store.new_version()
+    store.write_version(ref, root, "ref_county", version)
+    store.write_version(
+        spark.createDataFrame([(checksum, vintage)], "source_sha256 string, vintage string"),
+        root, "ref_county_source", version,
+    )
+    store.publish(spark, root, version)
+    return version
+
+
+def load_county_reference_file(spark: SparkSession, path: str, root: str, vintage: str = "2024") -> str:
+    """Read a pipe-delimited gazetteer file, verify it and publish it with
+    the file's SHA-256."""
+    return publish_county_reference(
+        spark, read_gazetteer_file(spark, path), file_sha256(spark, path), root, vintage
+    )
+
+
 def county_comparison(
     spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE, year: int | None = None,
     lei: str | None = None,
 ) -> DataFrame:
     return geography.county_comparison(
-        _mart(spark, tables_dir), county_reference(spark, tables_dir), state, year, lei
+        _mart(spark, tables_dir), _county_ref(spark, tables_dir), state, year, lei
     )
 
 
@@ -45,7 +82,7 @@ def scope_metrics(
     year: int | None = None, lei: str | None = None,
 ) -> DataFrame:
     return geography.scope_metrics(
-        _mart(spark, tables_dir), county_reference(spark, tables_dir), state, county, year, lei
+        _mart(spark, tables_dir), _county_ref(spark, tables_dir), state, county, year, lei
     )
 
 
