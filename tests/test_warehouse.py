@@ -161,3 +161,25 @@ def test_marts_equal_direct_queries(spark, sf0001, built):
         for x, y in zip(a, b):
             assert x == pytest.approx(y), name
     assert lending_view is not None
+
+
+def test_enrichment_apply_is_idempotent(spark, sf0001, tmp_path):
+    from larkspur.plans.names import enrich_lenders
+
+    root = fresh_work_dir(spark, "warehouse-names")
+    build_warehouse_from(spark, tables.valid_lines(spark, sf0001), root, LOADED)
+    payloads = tables.read_table(spark, sf0001, "filer_payloads")
+    before = {r.lei: r.lender_key for r in store.read_current(spark, root, "dim_lender").collect()}
+    runs = []
+    for i in range(2):
+        dim = store.read_current(spark, root, "dim_lender")
+        summary = enrich_lenders(spark, dim, payloads, f"{tmp_path}/cache{i}", apply=True, warehouse_root=root)
+        runs.append(sorted(tuple(r) for r in store.read_current(spark, root, "dim_lender").collect()))
+        assert summary.first().total_leis > 0
+    assert runs[0] == runs[1]
+    after = store.read_current(spark, root, "dim_lender").collect()
+    assert {r.lei: r.lender_key for r in after} == before
+    assert any(r.lender_name for r in after)
+    assert validate_published(spark, root).filter("status != 'PASS'").count() == 0
+    dry = enrich_lenders(spark, store.read_current(spark, root, "dim_lender"), payloads, f"{tmp_path}/dry")
+    assert dry.count() == 1 and sorted(tuple(r) for r in store.read_current(spark, root, "dim_lender").collect()) == runs[1]
