@@ -81,24 +81,75 @@ def distinct_entities(view: DataFrame, f: Filters | None = None) -> DataFrame:
     )
 
 
+CUBE_DIMS = ("year", "state", "purpose")
+_CUBE_FLAGS = ("g_year", "g_state", "g_purpose")
+
+
+def _histogram_median(n: Column, pos_rank: Column, value: Column, cum: Column, count: Column) -> Column:
+    """The value at 0-based rank `pos_rank` of a histogram ordered by value,
+    given each row's running count `cum` and own `count`."""
+    return F.max(F.when((count > 0) & (cum - count <= pos_rank) & (pos_rank < cum), value))
+
+
 def executive_cube(view: DataFrame) -> DataFrame:
     """Full cube of (year, state, purpose); rolled-up levels are year 0 and
-    state/purpose 'ALL', detected with grouping(), not NULL."""
+    state/purpose 'ALL', detected with grouping(), not NULL.
+
+    The records are first reduced to one row per (year, state, purpose,
+    income) with every additive count (a map-side combined hash
+    aggregate), and the eight grouping sets are formed over those rows, so
+    the cube's expansion never touches the records. The exact median
+    income of each cell is read off that cell's income histogram: the
+    values at ranks floor and ceil of (n - 1) / 2, interpolated as Spark's
+    exact percentile does. A cell's histogram has one row per distinct
+    income, so the largest (national) cell is bounded by the income domain,
+    not by the record count.
+    """
     v = view.select("year", "state", "purpose", "action_taken", "loan_amount", "income")
-    agg = v.cube("year", "state", "purpose").agg(
-        F.grouping("year").alias("g_year"),
-        F.grouping("state").alias("g_state"),
-        F.grouping("purpose").alias("g_purpose"),
-        *M.population_counts(),
-        *[M.action_count(a) for a in schema.ACTION_CODES],
-        M.originated_amount_sum(), M.originated_count(), M.avg_income(), M.median_income(),
+    additive = [
+        *M.population_counts(), *[M.action_count(a) for a in schema.ACTION_CODES],
+        M.originated_amount_sum(), M.originated_count(),
+    ]
+    names = ["records", "volume", "decisions", *[f"action_{a}" for a in schema.ACTION_CODES],
+             "originated_amount_sum", "originated_count"]
+    fine = v.groupBy(*CUBE_DIMS, "income").agg(*additive)
+    sets = [[*[d for d, keep in zip(CUBE_DIMS, mask) if keep], "income"]
+            for mask in ((a, b, c) for a in (1, 0) for b in (1, 0) for c in (1, 0))]
+    cells = fine.groupingSets(sets, *CUBE_DIMS, "income").agg(
+        *[F.grouping(d).alias(g) for d, g in zip(CUBE_DIMS, _CUBE_FLAGS)],
+        *[F.sum(c).alias(c) for c in names],
+    )
+    key = [*_CUBE_FLAGS, *CUBE_DIMS]
+    count = F.when(F.col("income").isNotNull(), F.col("records")).otherwise(F.lit(0))
+    running = Window.partitionBy(*key).orderBy("income").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = cells.select(
+        "*", count.alias("hist_count"), F.sum(count).over(running).alias("cum"),
+        F.sum(count).over(Window.partitionBy(*key)).alias("n"),
+    )
+    position = (F.col("n") - 1).cast("double") * 0.5
+    lower, higher = F.floor(position), F.ceil(position)
+    at = lambda rank: _histogram_median(F.col("n"), rank, F.col("income"), F.col("cum"), F.col("hist_count"))
+    agg = hist.groupBy(*key).agg(
+        *[F.sum(c).alias(c) for c in names],
+        F.sum(F.col("income") * F.col("hist_count")).alias("income_sum"),
+        F.max("n").alias("n"),
+        at(lower).alias("v_low"), at(higher).alias("v_high"),
+    )
+    p = (F.col("n") - 1).cast("double") * 0.5
+    lo, hi = F.floor(p).cast("double"), F.ceil(p).cast("double")
+    median = (
+        F.when(F.col("n") == 0, F.lit(None).cast("double"))
+        .when((lo == hi) | (F.col("v_low") == F.col("v_high")), F.col("v_low"))
+        .otherwise((hi - p) * F.col("v_low") + (p - lo) * F.col("v_high"))
     )
     return agg.select(
         F.when(F.col("g_year") == 1, F.lit(0).cast("bigint")).otherwise(F.col("year")).alias("year"),
         F.when(F.col("g_state") == 1, F.lit("ALL")).otherwise(F.col("state")).alias("state"),
         F.when(F.col("g_purpose") == 1, F.lit("ALL")).otherwise(F.col("purpose")).alias("purpose"),
-        "records", "volume", "decisions", *[f"action_{a}" for a in schema.ACTION_CODES],
-        "originated_amount_sum", "originated_count", "avg_income", "median_income",
+        *names[:-2],
+        F.col("originated_amount_sum"), F.col("originated_count"),
+        F.when(F.col("n") > 0, F.col("income_sum") / F.col("n")).alias("avg_income"),
+        median.alias("median_income"),
     )
 
 

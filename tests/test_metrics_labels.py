@@ -108,3 +108,33 @@ def test_filters_validate_scope():
     with pytest.raises(ValueError):
         Filters(state="CA", county="0603")
     assert Filters(state="CA", county="06037").county == "06037"
+
+
+def test_cube_medians_match_exact_percentile(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for _ in range(600):
+        income = rnd.choice([None, -5.0, 0.0, 12.5, 40.0, 40.0, 85.0, 120.0, 1e6]) if rnd.random() < 0.5 \
+            else float(rnd.randint(1, 400))
+        rows.append((rnd.choice([2023, 2024, 2025]), rnd.choice(["CA", "TX", None]), rnd.choice(["1", "31", None]),
+                     "c", "L", rnd.randint(1, 8), float(rnd.randint(1, 900)), income))
+    # One cell with only missing incomes and one with a single record.
+    rows += [(2023, "NY", "4", "c", "L", 1, 10.0, None), (2023, "NY", "4", "c", "L", 3, 20.0, None),
+             (2024, "NY", "5", "c", "L", 2, 30.0, 77.0)]
+    v = view(spark, rows)
+    got = {(r.year, r.state, r.purpose): (r.records, r.avg_income, r.median_income)
+           for r in metrics.executive_cube(v).collect()}
+    direct = v.cube("year", "state", "purpose").agg(
+        F.grouping("year").alias("gy"), F.grouping("state").alias("gs"), F.grouping("purpose").alias("gp"),
+        F.count(F.lit(1)).alias("records"), F.avg("income").alias("avg_income"),
+        F.percentile("income", 0.5).alias("median_income"),
+    ).collect()
+    assert len(got) == len(direct)
+    for r in direct:
+        k = (0 if r.gy else r.year, "ALL" if r.gs else r.state, "ALL" if r.gp else r.purpose)
+        records, avg, median = got[k]
+        assert records == r.records
+        assert (avg is None) == (r.avg_income is None) and (avg is None or avg == pytest.approx(r.avg_income))
+        assert median == r.median_income
