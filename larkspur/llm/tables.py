@@ -1,0 +1,19 @@
+"""Working tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from larkspur.session import fresh_work_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once as Parquet under the checkpoint folder and read it back.
+
+    Later steps start from the files: a lost executor costs no recomputation
+    of the plan above, and joins on the result get a fresh exchange, whose
+    skewed partitions adaptive execution can split.
+    """
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
