@@ -32,6 +32,8 @@ MOST_EXAMPLES = 10_000
 MOST_MARKERS = 8_192
 #: Least log-likelihood ratio between a marker and the toxic label.
 LEAST_ASSOCIATION = 20.0
+#: How many times more often a marker occurs in toxic examples than in others, at least.
+LEAST_LIFT = 4.0
 NEIGHBOURS = 15
 #: Examples in a block of the index, and blocks that are searched in any case.
 BLOCK, FIRST_BLOCKS = 128, 4
@@ -84,7 +86,7 @@ def _frequencies(markers):
 
 
 def _association(toxic: Column, documents: Column, all_toxic: float, all_documents: float) -> Column:
-    """Log-likelihood ratio of a word and the toxic label; 0 if it occurs less often there."""
+    """Log-likelihood ratio of a word and the toxic label; 0 if it isn't LEAST_LIFT times as frequent there."""
 
     def term(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0)
@@ -95,7 +97,8 @@ def _association(toxic: Column, documents: Column, all_toxic: float, all_documen
         term(toxic, documents * share) + term(clean, documents * (1 - share))
         + term(all_toxic - toxic, rest * share) + term(all_documents - all_toxic - clean, rest * (1 - share))
     )
-    return F.when(toxic > documents * share, ratio).otherwise(0.0)
+    frequent = toxic / all_toxic >= LEAST_LIFT * clean / (all_documents - all_toxic)
+    return F.when(frequent, ratio).otherwise(0.0)
 
 
 @dataclass
