@@ -12,7 +12,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -50,8 +53,8 @@ class PieceEncoder:
     special tokens in a text count as ordinary text.
     """
 
-    MOST, LONGEST = 400_000, 40
-    _crowded = re.compile(r"\s | \s")
+    MOST, LONGEST = 1_200_000, 40
+    _crowded = re.compile(r" \s"), re.compile(r"[^\S ] ")
     _cut = re.compile(r"(?<=\S)(?= \S)")
 
     def __init__(self, vocabulary: str):
@@ -63,27 +66,32 @@ class PieceEncoder:
         self._known: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[str]:
-        if self._crowded.search(text) or text[:1] == " " or text[-1:] == " ":
+        if any(x.search(text) for x in self._crowded) or text[:1] == " " or text[-1:] == " ":
             return self._cut.split(text)
         first, *rest = text.split(" ")
         return [first, *(" " + piece for piece in rest)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+        """The ids of each text as unsigned 32-bit integers, one after the other."""
         cut = [self._pieces(text) for text in texts]
         if len(self._known) > self.MOST:
             self._known.clear()
-        new = list({piece for pieces in cut for piece in pieces if piece not in self._known})
+        new = list(set(chain.from_iterable(cut)).difference(self._known))
         found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {piece: np.array(e.ids, dtype="<u4").tobytes() for piece, e in zip(new, found)}
-        self._known.update(fresh)
+        self._known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, found))
         out = [b"".join(map(self._known.__getitem__, pieces)) for pieces in cut]
-        for piece in fresh:
+        for piece in new:
             if len(piece) > self.LONGEST:
                 del self._known[piece]
         return out
 
 
+@cache
+def _own_encoder(vocabulary: str) -> PieceEncoder:
+    """This process's encoder: later tasks of a worker start with the pieces of earlier ones."""
+    return PieceEncoder(vocabulary)
+
+
 def _groups(texts: pa.Array, most: int = 2_000_000) -> Iterator[list[str]]:
     """Consecutive texts of about `most` characters together; one at least."""
     group, size = [], 0
@@ -101,7 +109,7 @@ def _encoder(vocabulary, end_id: int):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = PieceEncoder(vocabulary.value), TaskContext.get().partitionId(), 0
+        encoder, part, start = _own_encoder(vocabulary.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             row = 0
             for texts in _groups(batch.column("text")):
