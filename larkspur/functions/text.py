@@ -17,8 +17,8 @@ WHITESPACE = (
     "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 _INNER_SPACE = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE) + "]+"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -47,29 +47,23 @@ def blank_to_null(c: str | Column) -> Column:
 def parse_integer(c: str | Column) -> Column:
     """Integer of text that is an optional sign and digits after trimming.
 
-    '1.0', '2024.0', '9x' and out-of-range numbers give NULL (a strict
-    `try_cast`, which accepts nothing else).
+    '1.0', '2024.0', '9x' and out-of-range numbers give NULL.
     """
-    return strip(c).try_cast("bigint")
+    text = strip(c)
+    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
 
 
 _DOUBLE_MAX = 1.7976931348623157e308
-# A type suffix ('1d', '2F') or a hexadecimal form, both of which the double
-# cast would otherwise accept.
-_NON_DECIMAL_FORM = r"[dDfF][\s\x1c-\x1f\x85\xa0]*$|[xX]"
 
 
 def parse_double(c: str | Column) -> Column:
     """Double of a finite decimal or exponent number, else NULL.
 
-    `try_cast` to double also accepts NaN and infinity spellings, a type
-    suffix and hexadecimal; `abs(d) <= MAX` refuses NaN and infinities in
-    one comparison, and the suffix/hex test runs on the raw value, so the
-    trimmed text is parsed only once per reference of the result.
+    A number too large for a double is not finite.
     """
-    v = col_of(c)
-    d = strip(v).try_cast("double")
-    return F.when((F.abs(d) <= _DOUBLE_MAX) & ~v.rlike(_NON_DECIMAL_FORM), d)
+    text = strip(c)
+    d = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_TEXT) & (F.abs(d) <= _DOUBLE_MAX), d)
 
 
 def is_integer_text(trimmed: str | Column) -> Column:

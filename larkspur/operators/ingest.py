@@ -202,10 +202,10 @@ def ingest_reconciliation(tagged: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("total_rows"),
             F.count_if("is_valid").alias("valid_rows"),
+            F.count_if(F.greatest(*rules)).alias("rejected_rows"),
             *[F.count_if(r).alias(r) for r in rules],
         )
     )
-    base = base.withColumn("rejected_rows", F.col("total_rows") - F.col("valid_rows"))
 
     def level(name_: str, bucket: Column) -> DataFrame:
         return base.groupBy(bucket.alias("bucket")).agg(

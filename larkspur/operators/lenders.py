@@ -102,9 +102,9 @@ def lender_display(dim_lender: DataFrame) -> DataFrame:
     ' (<last 6 of LEI>)'."""
     name = strip("lender_name")
     named = dim_lender.select("lei", F.when(name != "", name).alias("name"))
-    shared = F.when(
-        F.col("name").isNotNull(), F.count(F.lit(1)).over(Window.partitionBy("name"))
-    ).otherwise(F.lit(0))
+    # Nameless lenders are groups of their own, so they don't meet in one task.
+    same_name = Window.partitionBy("name", F.when(F.col("name").isNull(), F.col("lei")))
+    shared = F.when(F.col("name").isNotNull(), F.count(F.lit(1)).over(same_name)).otherwise(F.lit(0))
     return named.select(
         "lei",
         F.when(shared >= 2, F.concat(F.col("name"), F.lit(" ("), F.substring(F.col("lei"), -6, 6), F.lit(")")))
@@ -141,10 +141,7 @@ def search_lenders(geo_mart: DataFrame, dim_lender: DataFrame, q: str = "", k: i
     lei_l, name_l = F.lower(F.col("lei")), F.lower(F.col("name"))
     if q:
         rows = rows.filter(lei_l.contains(ql) | F.coalesce(name_l.contains(ql), F.lit(False)))
-    tier = (
-        F.when(lei_l == ql, 0).when(name_l == ql, 1).when(name_l.startswith(ql), 2).otherwise(3)
-        if q else F.lit(3)
-    )
+    tier = F.when(lei_l == ql, 0).when(name_l == ql, 1).when(name_l.startswith(ql), 2).otherwise(3)
     ranked = rows.withColumn("tier", tier)
     order = [F.asc("tier"), F.desc("volume"), F.asc("lei")]
     top = ranked.orderBy(*order).limit(k)
@@ -192,7 +189,7 @@ def read_filer_records(payloads: DataFrame) -> DataFrame:
         "payload_id",
         F.when(lei != "", lei).alias("lei"),
         F.when(name != "", name).alias("lender_name"),
-        year.cast("int").alias("source_year"),
+        year.try_cast("int").alias("source_year"),
     )
 
 
@@ -284,7 +281,7 @@ CACHE_COLUMNS = ("lei", "lender_name", "source_year", "source", "status")
 def write_name_cache(resolved: DataFrame, path: str) -> None:
     """Write the five-column resolution cache as headered CSV."""
     (
-        resolved.select(*CACHE_COLUMNS).coalesce(1).write.mode("errorifexists")
+        resolved.select(*CACHE_COLUMNS).write.mode("errorifexists")
         .option("header", True).option("escape", '"').option("encoding", "UTF-8")
         .csv(path)
     )
@@ -302,7 +299,7 @@ def read_name_cache(spark, path: str) -> DataFrame:
     return raw.select(
         upper_trim("lei").alias("lei"),
         F.when(name != "", name).alias("lender_name"),
-        parse_integer("source_year").cast("int").alias("source_year"),
+        parse_integer("source_year").try_cast("int").alias("source_year"),
         F.coalesce(blank_to_null("source"), F.lit(schema.FILER_SOURCE_LABEL)).alias("source"),
         F.coalesce(blank_to_null("status"), F.lit("unknown")).alias("status"),
     )

@@ -41,6 +41,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("records"))), F.lit(0)).alias("missing"),
         F.count("value").alias("distinct_values"),
     )
+    # An empty table has no counts, but its columns are still listed.
+    columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    per = columns.join(F.broadcast(per), "column_name", "left").fillna(0, ["missing", "distinct_values", "rows"])
     return per.select(
         "column_name", F.col("missing").cast("bigint").alias("missing"),
         F.coalesce(100.0 * F.try_divide(F.col("missing").cast("double"), F.col("rows").cast("double")),

@@ -29,9 +29,6 @@ from larkspur.functions.text import parse_double, parse_integer, strip
 from larkspur.operators.ingest import canonical_geography_columns
 from larkspur.operators.joins import broadcast_if_small
 
-FILE_RANK_SHIFT = 40  # source_row < 2**40 within one file
-
-
 # --- keys -------------------------------------------------------------------
 
 def business_key_hash(cols: Sequence[str | Column]) -> Column:
@@ -62,16 +59,16 @@ def _extend(existing: DataFrame | None, new_members: DataFrame, key: str, what:
 
 # --- staging ------------------------------------------------------------------
 
-def file_ranks(files: DataFrame) -> DataFrame:
-    """Rank of each distinct source file in name order (one row per file).
+def file_bases(records: DataFrame) -> DataFrame:
+    """The first free row id of each source file, in name order (one row per file).
 
-    The window runs over the file names only, a set bounded by the landing
-    folder's listing, never over records.
+    A file takes as many ids as its last line's position needs, however long it is.
     """
     from pyspark.sql import Window
 
-    names = files.select("source_file").distinct()
-    return names.withColumn("file_rank", F.row_number().over(Window.orderBy("source_file")).cast("bigint"))
+    before = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    lengths = records.groupBy("source_file").agg((F.max("source_row") + 1).alias("length"))
+    return lengths.select("source_file", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("file_base"))
 
 
 def profile_hash(cols: Sequence[str] = schema.PROFILE_HASH_COLUMNS) -> Column:
@@ -79,23 +76,21 @@ def profile_hash(cols: Sequence[str] = schema.PROFILE_HASH_COLUMNS) -> Column:
     return F.sha2(F.concat_ws("|", *[F.coalesce(strip(c), F.lit("")) for c in cols]), 256)
 
 
-def stage_records(valid: DataFrame, loaded_at: dt.datetime, files: DataFrame | None = None) -> DataFrame:
+def stage_records(valid: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Staged records: the 98 staged source columns with a unique row id
     (increasing in (source_file, source_row) order), one load stamp and the
     applicant-profile hash.
 
-    The row id is (file rank << 40) + source_row, so no global sort or
-    window over records is needed. `files` lists the input's file names
-    (for example the ingest manifest); the ranks table has one row per file
-    and is broadcast. Without it the names are taken from `valid`.
+    The row id is the file's base + source_row, so no global sort or window over
+    records is needed; the bases have one row per file and are broadcast.
     """
     from larkspur.operators.columns import normalize_columns
 
     v = normalize_columns(valid)
-    ranks = F.broadcast(file_ranks(files if files is not None else v))
+    bases = F.broadcast(file_bases(v))
     staged_cols = [c for c in schema.STAGED_SOURCE_COLUMNS if c in v.columns]
-    return v.join(ranks, "source_file").select(
-        (F.shiftleft(F.col("file_rank"), FILE_RANK_SHIFT) + F.col("source_row")).alias("stg_row_id"),
+    return v.join(bases, "source_file").select(
+        (F.col("file_base") + F.col("source_row")).alias("stg_row_id"),
         "source_file", "source_row", *staged_cols,
         F.lit(loaded_at).cast("timestamp").alias("load_timestamp"),
         profile_hash().alias("profile_hash"),
@@ -128,7 +123,7 @@ GEO_KEY = ("state", "county", "tract")
 
 
 def _tract_attribute(name: str, kind: str) -> Column:
-    parsed = parse_double(name) if kind == "double" else parse_integer(name).cast(kind)
+    parsed = parse_double(name) if kind == "double" else parse_integer(name).try_cast(kind)
     return F.when(F.col("tract") != "UNKNOWN", parsed).alias(name)
 
 

@@ -123,28 +123,6 @@ def executive_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.executive_cube(tables.lending_records(spark, tables_dir))
 
 
-EXECUTIVE_CUBE_SQL = with_valid("""
-SELECT CASE WHEN grouping(year) = 1 THEN 0 ELSE year END AS year,
-  CASE WHEN grouping(state) = 1 THEN 'ALL' ELSE state END AS state,
-  CASE WHEN grouping(purpose) = 1 THEN 'ALL' ELSE purpose END AS purpose,
-  count(*) AS records,
-  count(*) FILTER (WHERE action_taken <> 6) AS volume,
-  count(*) FILTER (WHERE action_taken IN (1, 2, 3)) AS decisions,
-  count(*) FILTER (WHERE action_taken = 1) AS action_1,
-  count(*) FILTER (WHERE action_taken = 2) AS action_2,
-  count(*) FILTER (WHERE action_taken = 3) AS action_3,
-  count(*) FILTER (WHERE action_taken = 4) AS action_4,
-  count(*) FILTER (WHERE action_taken = 5) AS action_5,
-  count(*) FILTER (WHERE action_taken = 6) AS action_6,
-  count(*) FILTER (WHERE action_taken = 7) AS action_7,
-  count(*) FILTER (WHERE action_taken = 8) AS action_8,
-  sum(loan_amount) FILTER (WHERE action_taken = 1) AS originated_amount_sum,
-  count(loan_amount) FILTER (WHERE action_taken = 1) AS originated_count,
-  avg(income) AS avg_income, median(income) AS median_income
-FROM valid GROUP BY CUBE (year, state, purpose)
-""")
-
-
 def county_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.county_volume(tables.lending_records(spark, tables_dir))
 

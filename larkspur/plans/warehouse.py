@@ -53,7 +53,6 @@ def build_warehouse_from(
     clean: DataFrame,
     root: str,
     loaded_at: dt.datetime | None = None,
-    files: DataFrame | None = None,
 ) -> DataFrame:
     """Load `clean` records into the warehouse under `root`; returns the
     thirteen check rows. Raises (publishing nothing) when a column is
@@ -64,7 +63,7 @@ def build_warehouse_from(
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = store.new_version()
 
-    staged = warehouse.stage_records(clean, loaded_at, files)
+    staged = warehouse.stage_records(clean, loaded_at)
     staging_path = store.write_version(staged, root, "staging", version)
     staging = spark.read.parquet(staging_path)
     if staging.isEmpty():
@@ -133,15 +132,9 @@ def star(fact: DataFrame, dims: dict[str, DataFrame], need: tuple[str, ...] = ("
 
 # --- jobs over a tables folder ----------------------------------------------------
 
-def source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct file names of the landed lines (one dictionary-encoded column)."""
-    return tables.read_table(spark, tables_dir, "loan_applications").select("source_file").distinct()
-
-
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.stage_records(
-        tables.valid_lines(spark, tables_dir), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-        source_files(spark, tables_dir),
+        tables.valid_lines(spark, tables_dir), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     )
 
 
@@ -184,14 +177,14 @@ def geographic_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _built(spark: SparkSession, tables_dir: str) -> str:
     root = fresh_work_dir(spark, "warehouse")
-    build_warehouse_from(spark, tables.valid_lines(spark, tables_dir), root, files=source_files(spark, tables_dir))
+    build_warehouse_from(spark, tables.valid_lines(spark, tables_dir), root)
     return root
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_work_dir(spark, "warehouse")
     return build_warehouse_from(
-        spark, tables.valid_lines(spark, tables_dir), root, files=source_files(spark, tables_dir)
+        spark, tables.valid_lines(spark, tables_dir), root
     )
 
 

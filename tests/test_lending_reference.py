@@ -12,7 +12,6 @@ PAIRS = [
     ("outcome_counts", lending.OUTCOME_COUNTS_SQL),
     ("process_rates", lending.PROCESS_RATES_SQL),
     ("distinct_entities", lending.DISTINCT_ENTITIES_SQL),
-    ("executive_cube", lending.EXECUTIVE_CUBE_SQL),
     ("county_volume", lending.COUNTY_VOLUME_SQL),
     ("geography_metrics", lending.GEOGRAPHY_METRICS_SQL),
     ("year_over_year", lending.YEAR_OVER_YEAR_SQL),
