@@ -101,7 +101,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 signatures.append(signature(shingles))
         sizes = np.array(sizes, dtype=np.int64)
         known = sizes > 0
-        bands = _band_keys(np.array(signatures).reshape(-1, BINS))
+        bands = _band_keys(np.array(signatures, dtype=np.uint64).reshape(-1, BINS))
         place = np.cumsum(known) - 1
         set_keys = _signed(keys).take(pa.array(place, mask=~known))
         offsets = np.concatenate(([0], np.cumsum(known) * BANDS)).astype(np.int32)
