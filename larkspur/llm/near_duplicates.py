@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,12 +123,18 @@ def _candidate_edges(signed: DataFrame) -> DataFrame:
 
 
 def _as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle sets of texts; rows that only share a doc_id with the text asked for are left out."""
     for batch in batches:
-        sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("shingle_set"), batch.column("component"), batch.column("blocks"), sets],
+        sets = list(shingle_sets(batch.column("text")))
+        keys = _signed([_set_key(s) if len(s) else 0 for s in sets])
+        found = pa.RecordBatch.from_arrays(
+            [
+                batch.column("shingle_set"), batch.column("component"), batch.column("blocks"),
+                pa.array([s.tobytes() for s in sets], pa.binary()),
+            ],
             ["shingle_set", "component", "blocks", "shingles"],
         )
+        yield found.filter(pc.equal(keys, found.column("shingle_set")))
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -200,7 +207,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     group) and kept (whether that is its own). Null and empty texts, and texts
     of white space, have no shingles and are groups of their own. Only the columns
     doc_id (a whole number) and text are read. Repeated rows fall into one
-    group; a null doc_id never names a group that has another.
+    group; rows that share a doc_id but not their text are compared each on its own. A
+    null doc_id never names a group that has another; a text that occurs
+    only without a doc_id is grouped with equal ones, not with similar ones.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(

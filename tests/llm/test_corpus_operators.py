@@ -88,6 +88,15 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert kept.columns == documents(spark, []).columns and {r["doc_id"] for r in kept.collect()} == set(want)
 
 
+def test_documents_that_share_an_id_are_compared_each_on_its_own(spark, texts):
+    base, near, other = texts[5], texts[6], texts[10]
+    rows = [(1, other), (1, base), (2, near), (3, other), (None, near), (None, None)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found.collect()) == [
+        (0, 0), (0, 1), (1, 1), (1, 1), (2, 1), (3, 1),
+    ]
+
+
 def test_every_shared_window_is_found(spark):
     rng = random.Random(3)
     letters = lambda n: [rng.choice("ab") for _ in range(n)]  # two words make shared windows common
