@@ -174,14 +174,16 @@ def missing_states(clean: DataFrame, states: Sequence[str] = schema.SCOPE_STATES
     return wanted.join(seen, ["file_name", "state"], "left_anti")
 
 
-def ingest_reconciliation(tagged: DataFrame) -> DataFrame:
+def ingest_reconciliation(tagged: DataFrame, conventional: bool = True) -> DataFrame:
     """Total, valid and rejected rows overall and by file, year and state,
-    plus failures per rule, over conventionally named files.
+    plus failures per rule, over conventionally named files. With
+    `conventional` off, files of any name count, and as their names tell no
+    year or state, those levels are left out.
 
     The data is scanned once and reduced to one row per (file, state
     bucket); every level is then a re-aggregation of that small frame.
     """
-    conv = from_conventional_files(tagged)
+    conv = from_conventional_files(tagged) if conventional else tagged
     name = F.col("source_file")
     rules = [r for r in schema.INGEST_RULES]
     reason = F.col("rejection_reason")
@@ -227,12 +229,9 @@ def ingest_reconciliation(tagged: DataFrame) -> DataFrame:
         F.lit("rule").alias("level"), "bucket", F.col("total_rows").cast("bigint"),
         F.lit(0).cast("bigint").alias("valid_rows"), F.col("total_rows").cast("bigint").alias("rejected_rows"),
     )
-    out = (
-        overall.unionByName(level("file", F.col("file_name")))
-        .unionByName(level("year", F.col("year_bucket")))
-        .unionByName(level("state", F.col("state_bucket")))
-        .unionByName(per_rule)
-    )
+    out = overall.unionByName(level("file", F.col("file_name"))).unionByName(per_rule)
+    if conventional:
+        out = out.unionByName(level("year", F.col("year_bucket"))).unionByName(level("state", F.col("state_bucket")))
     return out.select(
         "level", "bucket",
         *[F.col(c).cast("bigint").alias(c) for c in ("total_rows", "valid_rows", "rejected_rows")],

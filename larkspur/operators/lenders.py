@@ -17,7 +17,6 @@ from larkspur import schema
 from larkspur.functions import measures as M
 from larkspur.functions.filters import Filters, apply_filters
 from larkspur.functions.text import blank_to_null, collapse_spaces, parse_integer, strip, upper_trim
-from larkspur.operators.joins import broadcast_if_small, join_small
 
 
 # --- rankings over records --------------------------------------------------
@@ -27,10 +26,18 @@ def lender_volumes(view: DataFrame, f: Filters | None = None) -> DataFrame:
 
 
 def lender_rank(view: DataFrame, f: Filters | None = None) -> DataFrame:
-    """Rank lenders with volume > 0 by volume descending, then LEI; no ties."""
+    """Rank lenders with volume > 0 by volume descending, then LEI; no ties.
+
+    A lender's rank is the number of lenders with a larger volume plus its
+    place among those with the same. Only distinct volumes meet in one task;
+    with n applications there are at most sqrt(2 n) of them."""
     vols = lender_volumes(view, f).filter(F.col("volume") > 0)
-    w = Window.orderBy(F.desc("volume"), F.asc("lei"))
-    ranked = vols.withColumn("rank", F.row_number().over(w).cast("int"))
+    larger = Window.orderBy(F.desc("volume")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = vols.groupBy("volume").agg(F.count(F.lit(1)).alias("n")).select(
+        "volume", F.coalesce(F.sum("n").over(larger), F.lit(0)).alias("ahead")
+    )
+    place = F.row_number().over(Window.partitionBy("volume").orderBy("lei"))
+    ranked = vols.join(ahead, "volume").withColumn("rank", (F.col("ahead") + place).cast("int"))
     return ranked.select(
         "lei", "volume", "rank",
         (F.col("rank") <= 10).alias("top10"), (F.col("rank") <= 15).alias("top15"),
@@ -39,7 +46,9 @@ def lender_rank(view: DataFrame, f: Filters | None = None) -> DataFrame:
 
 def top_members(view: DataFrame, n: int, f: Filters | None = None) -> DataFrame:
     """The top n lenders under the filters (lei, volume, rank)."""
-    return lender_rank(view, f).filter(F.col("rank") <= n).select("lei", "volume", "rank")
+    order = [F.desc("volume"), F.asc("lei")]
+    top = lender_volumes(view, f).filter(F.col("volume") > 0).orderBy(*order).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 SEGMENTS = {"state": "state", "purpose": "purpose"}
@@ -137,7 +146,7 @@ def search_lenders(geo_mart: DataFrame, dim_lender: DataFrame, q: str = "", k: i
     ql = F.lower(F.lit(q))
     vols = geo_mart.groupBy("lei").agg(F.sum("volume").cast("bigint").alias("volume"))
     names = dim_lender.select("lei", strip("lender_name").alias("name"))
-    rows = join_small(vols, names, ["lei"], "left")
+    rows = vols.join(names, "lei", "left")
     lei_l, name_l = F.lower(F.col("lei")), F.lower(F.col("name"))
     if q:
         rows = rows.filter(lei_l.contains(ql) | F.coalesce(name_l.contains(ql), F.lit(False)))
@@ -201,7 +210,7 @@ def warehouse_leis(dim_lender: DataFrame) -> DataFrame:
 
 def filers_in_warehouse(filers: DataFrame, dim_lender: DataFrame) -> DataFrame:
     return filers.filter(F.col("lei").isNotNull()).join(
-        broadcast_if_small(warehouse_leis(dim_lender)), "lei", "left_semi"
+        warehouse_leis(dim_lender), "lei", "left_semi"
     ).select("payload_id", "lei", "lender_name", "source_year")
 
 
@@ -247,13 +256,26 @@ def apply_lender_names(dim_lender: DataFrame, resolved: DataFrame) -> DataFrame:
         F.col("lei").alias("norm_lei"), F.col("lender_name").alias("new_name")
     )
     joined = dim_lender.withColumn("norm_lei", upper_trim("lei")).join(
-        broadcast_if_small(matched), "norm_lei", "left"
+        matched, "norm_lei", "left"
     )
     return joined.select(
         "lender_key", "lei", F.coalesce("new_name", "lender_name").alias("lender_name"),
     )
 
 
+def cached_names(dim_lender: DataFrame, cache: DataFrame) -> DataFrame:
+    """What a saved name cache says about each lender of the dimension.
+
+    Lenders that the cache lacks have no status; only a matched one has a name."""
+    known = cache.select(
+        F.col("lei").alias("norm_lei"), F.when(F.col("status") == "matched", F.col("lender_name")).alias("lender_name"),
+        "source_year", "status",
+    )
+    return dim_lender.select("lei", upper_trim("lei").alias("norm_lei")).join(known, "norm_lei", "left").select(
+        "lei", "lender_name", "source_year", "status"
+    )
+
+
 def enrichment_summary(resolved: DataFrame, filers: DataFrame) -> DataFrame:
     """Matched, unmatched and blank counts, repeated filer records and the
     match percentage, as one row."""

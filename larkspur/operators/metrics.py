@@ -167,12 +167,10 @@ def geography_metrics(view: DataFrame) -> DataFrame:
 
 def lender_volume(view: DataFrame, dim_lender: DataFrame) -> DataFrame:
     """Application volume by (year, state, purpose, lei) with the lender's
-    name from the lender dimension (one row per LEI, broadcast)."""
-    from larkspur.operators.joins import join_small
-
+    name from the lender dimension (one row per LEI)."""
     agg = view.groupBy("year", "state", "purpose", "lei").agg(M.volume())
     names = dim_lender.select("lei", "lender_name")
-    return join_small(agg, names, ["lei"], "left").select(
+    return agg.join(names, "lei", "left").select(
         "year", "state", "purpose", "lei", "lender_name", "volume"
     )
 
@@ -422,13 +420,11 @@ def lender_performance(view: DataFrame) -> DataFrame:
 def geographic_analysis(view: DataFrame, dim_geography: DataFrame) -> DataFrame:
     """Per (state, county, tract) member: counts and amount/income sums with
     the tract attributes of the geography dimension."""
-    from larkspur.operators.joins import join_small
-
     agg = view.filter(F.col("state").isNotNull()).groupBy("state", "county", "tract").agg(
         M.records(), *_amount_income_sums()
     )
     attrs = dim_geography.select("state", "county", "tract", *[a for a, _ in schema.TRACT_ATTRIBUTES])
-    return join_small(agg, attrs, ["state", "county", "tract"], "left").select(
+    return agg.join(attrs, ["state", "county", "tract"], "left").select(
         "state", "county", "tract", *[a for a, _ in schema.TRACT_ATTRIBUTES],
         "records", "total_loan_amount", "avg_loan_amount", "total_income", "avg_income",
     )

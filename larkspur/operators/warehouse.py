@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from larkspur import schema
 from larkspur.functions.text import parse_double, parse_integer, strip
 from larkspur.operators.ingest import canonical_geography_columns
-from larkspur.operators.joins import broadcast_if_small
 
 # --- keys -------------------------------------------------------------------
 
@@ -166,7 +165,6 @@ def dim_loan_build(staging: DataFrame, existing: DataFrame | None = None) -> Dat
     ).distinct()
     if existing is not None:
         old = existing.select(*cols)
-        old = broadcast_if_small(old)
         combos = combos.join(old, _null_safe_on(combos, old, cols), "left_anti")
     new = combos.select(business_key_hash(cols).alias("loan_key"), *cols)
     return _extend(existing.select("loan_key", *cols) if existing is not None else None, new, "loan_key", "dim_loan")
@@ -223,15 +221,15 @@ def build_fact(staging: DataFrame, dims: dict[str, DataFrame], *, strict: bool =
         "loan_amount", "income", "activity_year", "load_timestamp",
         geo["state"].alias("g_state"), geo["county"].alias("g_county"), geo["tract"].alias("g_tract"),
     )
-    lender = broadcast_if_small(dims["dim_lender"].select("lei", "lender_key"))
-    geo_dim = broadcast_if_small(dims["dim_geography"].select(
+    lender = dims["dim_lender"].select("lei", "lender_key")
+    geo_dim = dims["dim_geography"].select(
         F.col("state").alias("g_state"), F.col("county").alias("g_county"), F.col("tract").alias("g_tract"),
         "geo_key",
-    ))
-    loan = broadcast_if_small(dims["dim_loan"].select(
+    )
+    loan = dims["dim_loan"].select(
         *[F.col(c).alias(f"l_{c}") for c in schema.LOAN_KEY_COLUMNS], "loan_key"
-    ))
-    action = broadcast_if_small(dims["dim_action_taken"].select("action_taken", "action_key"))
+    )
+    action = dims["dim_action_taken"].select("action_taken", "action_key")
     profile = dims["dim_applicant_profile"].select("profile_hash", "profile_key")
 
     j = s.join(lender, "lei", "left")
@@ -304,7 +302,6 @@ def warehouse_checks(staging: DataFrame, fact: DataFrame, dims: dict[str, DataFr
         if k == "action_key":
             side = d.select(F.col(k), F.lit(True).alias(f"has_{k}"), F.col("action_taken").alias("dim_action"))
         side = side.dropDuplicates([k])
-        side = side if k == "profile_key" else broadcast_if_small(side)
         f = f.join(side, k, "left")
     orphan = None
     for k in FACT_KEYS:

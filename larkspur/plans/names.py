@@ -45,13 +45,29 @@ def enrich_lenders(
     return lenders.enrichment_summary(cached, in_wh)
 
 
+def enrich_from_cache(spark: SparkSession, warehouse_root: str, cache_path: str) -> DataFrame:
+    """Name the published lender dimension from a name cache saved by an
+    earlier run, without filer payloads.
+
+    Publishes the renamed dimension, keys unchanged, as a new version and
+    returns what the cache says about each lender."""
+    dim = store.read_current(spark, warehouse_root, "dim_lender")
+    if dim is None:
+        raise FileNotFoundError(f"no published lender dimension under {warehouse_root}")
+    cached = lenders.read_name_cache(spark, cache_path)
+    version = store.new_version()
+    store.write_version(lenders.apply_lender_names(dim, cached), warehouse_root, "dim_lender", version)
+    store.publish(spark, warehouse_root, version)
+    return lenders.cached_names(dim, cached)
+
+
 # --- jobs over a tables folder ------------------------------------------------
 
 def staged_dim_lender(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lender dimension built from the staged valid records."""
-    return warehouse.dim_lender_build(tables.valid_lines(spark, tables_dir).select(
-        "lei", "source_file", "source_row"
-    ))
+    """The lender dimension of the valid records, written once: jobs that
+    use it several times scan the records a single time for it."""
+    dim = warehouse.dim_lender_build(tables.valid_lines(spark, tables_dir).select("lei", "source_file", "source_row"))
+    return store.stored(dim, "lenders")
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,14 +82,18 @@ def filers_in_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lenders.filers_in_warehouse(read_filer_records(spark, tables_dir), staged_dim_lender(spark, tables_dir))
 
 
+def _resolved(spark: SparkSession, tables_dir: str, dim: DataFrame) -> DataFrame:
+    return lenders.resolve_lender_names(dim, lenders.filers_in_warehouse(read_filer_records(spark, tables_dir), dim))
+
+
 def resolve_lender_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dim = staged_dim_lender(spark, tables_dir)
-    filers = lenders.filers_in_warehouse(read_filer_records(spark, tables_dir), dim)
-    return lenders.resolve_lender_names(dim, filers)
+    return _resolved(spark, tables_dir, staged_dim_lender(spark, tables_dir))
 
 
 def apply_lender_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lenders.apply_lender_names(staged_dim_lender(spark, tables_dir), resolve_lender_names(spark, tables_dir))
+    """The named lender dimension, written once like the one it is made from."""
+    dim = staged_dim_lender(spark, tables_dir)
+    return store.stored(lenders.apply_lender_names(dim, _resolved(spark, tables_dir, dim)), "named-lenders")
 
 
 def lender_name_cache(spark: SparkSession, tables_dir: str) -> DataFrame:

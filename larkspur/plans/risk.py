@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larkspur.operators import metrics, risk
+from larkspur.operators import approval, metrics, risk
 from larkspur.plans import tables
 
 
@@ -18,3 +18,8 @@ def denial_disparity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def portfolio_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.portfolio_risk(tables.lending_records(spark, tables_dir))
+
+
+def approval_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each credit decision of the latest year was an origination."""
+    return approval.approval_probabilities(tables.lending_records(spark, tables_dir))

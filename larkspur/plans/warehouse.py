@@ -113,20 +113,19 @@ def validate_published(spark: SparkSession, root: str) -> DataFrame:
 def star(fact: DataFrame, dims: dict[str, DataFrame], need: tuple[str, ...] = ("lender", "geography", "loan", "action")) -> DataFrame:
     """The fact joined to the dimensions a query needs, in the metric
     vocabulary (year, state, county, purpose, lei, action_taken, amount,
-    income). Each bounded dimension is broadcast after a size check."""
+    income). Spark broadcasts the dimensions whose files are small."""
     from larkspur.functions.text import strip
-    from larkspur.operators.joins import broadcast_if_small
 
     s = fact.withColumn("year", F.col("application_year"))
     if "lender" in need:
-        s = s.join(broadcast_if_small(dims["dim_lender"].select("lender_key", "lei", "lender_name")), "lender_key")
+        s = s.join(dims["dim_lender"].select("lender_key", "lei", "lender_name"), "lender_key")
     if "geography" in need:
-        s = s.join(broadcast_if_small(dims["dim_geography"].select("geo_key", "state", "county", "tract")), "geo_key")
+        s = s.join(dims["dim_geography"].select("geo_key", "state", "county", "tract"), "geo_key")
     if "loan" in need:
         loan = dims["dim_loan"].select("loan_key", strip("loan_purpose").alias("purpose"))
-        s = s.join(broadcast_if_small(loan), "loan_key")
+        s = s.join(loan, "loan_key")
     if "action" in need:
-        s = s.join(broadcast_if_small(dims["dim_action_taken"].select("action_key", "action_taken")), "action_key")
+        s = s.join(dims["dim_action_taken"].select("action_key", "action_taken"), "action_key")
     return s
 
 

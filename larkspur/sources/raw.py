@@ -12,6 +12,7 @@ untrimmed text; everything else stays byte for byte.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,21 +105,12 @@ def read_landing_csv(
 def file_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """First line of each file, as (file_name, header array).
 
-    Only the first split of each file is scanned, in parallel across files.
+    Files are opened for their first bytes only, whatever their length.
     """
-    lines = spark.read.option("lineSep", "\n").text(list(paths)).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("pos"),
-        F.col("value"),
-    )
-    first = (
-        lines.filter(F.col("block_start") == 0)
-        .groupBy("file_name")
-        .agg(F.min_by("value", "pos").alias("line"))
-    )
-    cells = F.split(F.regexp_replace(F.col("line"), r"\r$", ""), ",")
-    return first.select(
-        "file_name",
-        F.transform(cells, lambda x: F.regexp_replace(x, r'^"|"$', "")).alias("header"),
-    )
+    jvm, conf, rows = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(p.getFileSystem(conf).open(p), "UTF-8"))
+        rows.append((p.getName(), next(csv.reader([reader.readLine() or ""]), [])))
+        reader.close()
+    return spark.createDataFrame(rows, "file_name string, header array<string>")

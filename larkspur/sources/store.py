@@ -20,6 +20,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larkspur.session import fresh_work_dir
+
 MARKERS = "_published"
 
 
@@ -50,6 +52,14 @@ def write_version(df: DataFrame, root: str, table: str, version: str, partition_
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once as Parquet under the checkpoint folder and read it
+    back, so that later steps start from the files."""
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish(spark: SparkSession, root: str, version: str) -> None:
     """Make `version` the current one for every table written under it."""
     p, fs = _fs(spark, os.path.join(root, MARKERS, version))
