@@ -102,6 +102,29 @@ def canonical_geography(staging: DataFrame) -> DataFrame:
                           geo["tract"].alias("tract"))
 
 
+def compare_files(delivery: DataFrame, staging: DataFrame) -> DataFrame:
+    """Each delivered file (source_file, records) as 'new', 'changed' or
+    'unchanged' against its staged rows.
+
+    Two files are equal when they hold the same records as often, told by
+    their number and the sums of two hashes; so no record is shuffled."""
+    columns = ["source_row", *schema.STAGED_SOURCE_COLUMNS]
+    missing = F.array(*[F.col(c).isNull() for c in columns])  # hashes pass over NULLs
+
+    def digests(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(F.xxhash64(F.lit(i), *columns, missing).cast("decimal(20,0)")) for i in range(2)]
+        return rows.groupBy("source_file").agg(F.struct(F.count(F.lit(1)).alias("records"), *sums).alias("digest"))
+
+    loaded = digests(staging).withColumnRenamed("digest", "loaded")
+    status = (
+        F.when(F.col("loaded").isNull(), F.lit("new")).when(F.col("loaded") == F.col("digest"), F.lit("unchanged"))
+        .otherwise(F.lit("changed"))
+    )
+    return digests(delivery).join(loaded, "source_file", "left").select(
+        "source_file", F.col("digest.records").alias("records"), status.alias("status")
+    )
+
+
 # --- dimensions -----------------------------------------------------------------
 
 def dim_lender_build(staging: DataFrame, existing: DataFrame | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larkspur import schema
+from larkspur.functions import measures as M
 from larkspur.operators import metrics, warehouse
 from larkspur.operators.ingest import lending_view
 from larkspur.plans import tables
@@ -69,6 +70,12 @@ def build_warehouse_from(
     if staging.isEmpty():
         raise SchemaViolation("clean input is empty")
 
+    dims = _extended_dimensions(spark, staging, root, version)
+    return _publish_fact(spark, warehouse.build_fact(staging, dims), staging, dims, root, version)
+
+
+def _extended_dimensions(spark: SparkSession, staged: DataFrame, root: str, version: str) -> dict[str, DataFrame]:
+    """The published dimensions with the unseen members of staged rows, written."""
     dims: dict[str, DataFrame] = {}
     key_of = {
         "dim_lender": "lender_key", "dim_geography": "geo_key", "dim_loan": "loan_key",
@@ -76,20 +83,67 @@ def build_warehouse_from(
     }
     for name in warehouse.DIMENSION_NAMES:
         existing = store.read_current(spark, root, name)
-        built = warehouse.BUILDERS[name](staging, existing)
+        built = warehouse.BUILDERS[name](staged, existing)
         path = store.write_version(built, root, name, version)
         dims[name] = spark.read.parquet(path)
         warehouse.require_unique_keys(dims[name], key_of[name], name)
+    return dims
 
-    fact_path = store.write_version(
-        warehouse.build_fact(staging, dims), root, "fact", version, partition_by=["application_year"]
-    )
-    fact = read_fact(spark, fact_path)
-    rows = warehouse.require_all_pass(warehouse.warehouse_checks(staging, fact, dims))
+
+def _publish_fact(
+    spark: SparkSession, fact: DataFrame, staging: DataFrame, dims: dict[str, DataFrame], root: str, version: str
+) -> DataFrame:
+    """Write the fact, run the thirteen checks and publish; returns their rows."""
+    path = store.write_version(fact, root, "fact", version, partition_by=["application_year"])
+    rows = warehouse.require_all_pass(warehouse.warehouse_checks(staging, read_fact(spark, path), dims))
     store.publish(spark, root, version)
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
 
+def load_increment(
+    spark: SparkSession, delivery: DataFrame, root: str, loaded_at: dt.datetime | None = None
+) -> DataFrame:
+    """Bring the published warehouse up to date with delivered clean records.
+
+    Files are compared with what is loaded of them. New ones are added,
+    changed ones replace all their earlier rows, equal ones and files that the
+    delivery lacks stay as they are. Dimensions only gain members, so keys
+    survive. Nothing is published when nothing changed or a check fails.
+
+    Returns one row per delivered file: status ('new', 'changed' or
+    'unchanged'), loaded_rows, fact_rows and originations."""
+    missing = missing_staging_columns(delivery)
+    if missing:
+        raise SchemaViolation(f"clean input lacks staging columns: {missing}")
+    staging, fact, _ = published(spark, root)
+    files = store.stored(warehouse.compare_files(delivery, staging), "delivered-files")
+    news = files.filter("status != 'unchanged'").select("source_file")
+    if not news.isEmpty():
+        version = store.new_version()
+        loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        last = staging.agg(F.max("stg_row_id")).first()[0]
+        added = warehouse.stage_records(delivery.join(news, "source_file", "left_semi"), loaded_at)
+        added = store.stored(added.withColumn("stg_row_id", F.col("stg_row_id") + F.lit(last + 1)), "added-records")
+        replaced = staging.join(news, "source_file", "left_semi").select(F.col("stg_row_id").alias("source_row_id"))
+        kept = staging.join(news, "source_file", "left_anti").select(*staging.columns)
+        dims = _extended_dimensions(spark, added, root, version)
+        whole = spark.read.parquet(store.write_version(kept.unionByName(added), root, "staging", version))
+        updated = fact.join(replaced, "source_row_id", "left_anti").unionByName(warehouse.build_fact(added, dims))
+        _publish_fact(spark, updated, whole, dims, root, version)
+    staging, fact, dims = published(spark, root)
+    loaded = (
+        fact.select("source_row_id", "action_key")
+        .join(staging.select(F.col("stg_row_id").alias("source_row_id"), "source_file"), "source_row_id")
+        .join(dims["dim_action_taken"], "action_key")
+        .groupBy("source_file").agg(F.count(F.lit(1)).alias("fact_rows"), M.originations())
+    )
+    return files.join(loaded, "source_file").select(
+        "source_file", "status",
+        F.when(F.col("status") == "unchanged", F.lit(0)).otherwise(F.col("records")).cast("bigint").alias("loaded_rows"),
+        "fact_rows", "originations",
+    )
+
+
 def published(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
     """The published staging, fact and dimensions under `root`."""
     paths = {t: store.current_path(spark, root, t) for t in ("staging", "fact", *warehouse.DIMENSION_NAMES)}

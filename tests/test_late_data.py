@@ -92,3 +92,30 @@ def test_approval_follows_what_decided_before(spark):
     again = {r.source_row: r.probability for r in approval.approval_probabilities(turned).collect()}
     assert all(again[r.source_row] == pytest.approx(r.probability) for r in rows)
     assert approval.approval_probabilities(view.filter("year = 2025")).count() == 0
+
+
+def test_only_new_and_changed_files_are_loaded(spark, sf0001):
+    root = fresh_work_dir(spark, "deliveries")
+    valid = tables.valid_lines(spark, sf0001).filter("source_file like 'hmda_202%'").cache()
+    files = [r[0] for r in valid.select("source_file").distinct().orderBy("source_file").collect()]
+    late, corrected = files[0], files[1]
+    first = valid.filter(F.col("source_file") != late).withColumn(
+        "action_taken", F.when(F.col("source_file") == corrected, F.lit(4).cast("bigint")).otherwise(F.col("action_taken"))
+    )
+    warehouse.build_warehouse_from(spark, first, root)
+    keys = {r.lei: r.lender_key for r in store.read_current(spark, root, "dim_lender").collect()}
+    found = {r.source_file: r for r in warehouse.load_increment(spark, valid, root).collect()}
+    want = {r.source_file: r for r in valid.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("action_taken") == 1).alias("originations")).collect()}
+    assert found.keys() == want.keys()
+    for name, r in found.items():
+        status = {late: "new", corrected: "changed"}.get(name, "unchanged")
+        assert (r.status, r.loaded_rows) == (status, 0 if status == "unchanged" else want[name].n)
+        assert (r.fact_rows, r.originations) == (want[name].n, want[name].originations)
+    staging, _, dims = warehouse.published(spark, root)
+    columns = ["source_file", "source_row", "lei", "action_taken", "loan_amount", "income"]
+    assert staging.select(columns).exceptAll(valid.select(columns)).isEmpty() and staging.count() == valid.count()
+    assert keys.items() <= {r.lei: r.lender_key for r in dims["dim_lender"].collect()}.items()
+    version = store.current_version(spark, root)
+    assert {r.status for r in warehouse.load_increment(spark, valid, root).collect()} == {"unchanged"}
+    assert store.current_version(spark, root) == version
