@@ -4,14 +4,15 @@ Texts are cut into units: lines, and the sentences of each line, so that a passa
 is recognised in the middle of a paragraph too. Units are compared by 128-bit
 digests of their normalised text. Of equal units the one in the document with the
 smallest doc_id stays, and of those the first. Neighbouring units that don't stay
-form a span; spans below LEAST_WORDS words are left alone, since short
-sentences repeat by chance.
+form a span. Later copies of a whole line go whatever their length; other spans
+below LEAST_WORDS words are left alone, since short sentences repeat by chance.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 import xxhash
@@ -27,35 +28,60 @@ _END = re.compile(r"\n|[.!?]\s")
 _UNIT_SCHEMA = "doc_id long, unit int, start int, stop int, n_words int, high long, low long, again boolean"
 
 
-def units(text: str) -> Iterator[tuple[int, int, list[str]]]:
-    """Start, stop and lower-cased words of each unit that has words."""
-    start = 0
+def units(text: str) -> Iterator[tuple[int, int, int, list[str]]]:
+    """Line, start, stop and lower-cased words of each unit that has words."""
+    line = start = 0
     for stop in (*(m.end() for m in _END.finditer(text)), len(text)):
         words = text[start:stop].lower().split()
         if words:
-            yield start, stop, words
+            yield line, start, stop, words
+        line += text[start:stop].endswith("\n")
         start = stop
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for begin in range(0, len(batch), 1000):
-            part, rows = batch.slice(begin, 1000), []
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
-                seen = set()
-                for number, (start, stop, words) in enumerate(units(text.as_py() or "")):
-                    digest = xxhash.xxh3_128_digest(" ".join(words))
-                    high, low = (int.from_bytes(x, "little", signed=True) for x in (digest[:8], digest[8:]))
-                    rows.append((doc_id, number, start, stop, len(words), high, low, digest in seen))
-                    seen.add(digest)
-            kinds = [pa.int64(), *[pa.int32()] * 4, pa.int64(), pa.int64(), pa.bool_()]
-            columns = zip(*rows) if rows else [[]] * len(kinds)
-            names = [field.split()[0] for field in _UNIT_SCHEMA.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+def _digest(text: str) -> tuple[int, int]:
+    digest = xxhash.xxh3_128_digest(text)
+    return int.from_bytes(digest[:8], "little", signed=True), int.from_bytes(digest[8:], "little", signed=True)
+
+
+def _unit_rows(text: str, least_words: int) -> Iterator[tuple]:
+    """Rows of a text's units, without doc_id.
+
+    A unit of a line below `least_words` words has a second row, with the line's digest and
+    no place. Longer lines need none, as the units of a copy are enough for a span.
+    """
+    seen, number = set(), 0
+    for _, parts in groupby(units(text), key=lambda part: part[0]):
+        parts = list(parts)
+        line = [word for *_, words in parts for word in words]
+        whole = _digest("\n" + " ".join(line)) if len(line) < least_words else None
+        for _, start, stop, words in parts:
+            digest = _digest(" ".join(words))
+            yield number, start, stop, len(words), *digest, digest in seen
+            if whole:
+                yield number, None, None, None, *whole, whole in seen
+            seen.add(digest)
+            number += 1
+        seen.add(whole)
+
+
+def _cut(least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, len(batch), 1000):
+                part = batch.slice(begin, 1000)
+                texts = zip(part.column("doc_id").to_pylist(), part.column("text"))
+                rows = [(doc_id, *row) for doc_id, text in texts for row in _unit_rows(text.as_py() or "", least_words)]
+                kinds = [pa.int64(), *[pa.int32()] * 4, pa.int64(), pa.int64(), pa.bool_()]
+                columns = zip(*rows) if rows else [[]] * len(kinds)
+                names = [field.split()[0] for field in _UNIT_SCHEMA.split(", ")]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    return cut
 
 
 def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Spans of text that repeat what an earlier place holds.
+    """Spans of text that repeat what an earlier place holds: whole lines, and passages of `least_words` words.
 
     Reads doc_id (a whole number) and text. Returns doc_id, start and stop (in
     characters of the original text), n_words, and kept_in, the ids of the documents that
@@ -63,18 +89,25 @@ def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     repeat a doc_id count as one document; texts without a doc_id take no part.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    found = stored(docs.mapInArrow(_cut, _UNIT_SCHEMA), "text-units")
+    found = stored(docs.mapInArrow(_cut(least_words), _UNIT_SCHEMA), "text-units")
     first = found.groupBy("high", "low").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     first = stored(first.where("n > 1").drop("n"), "repeated-units")
-    later = found.join(first, ["high", "low"]).where("again or doc_id != first_id").dropDuplicates(["doc_id", "unit"])
+    later = found.join(first, ["high", "low"]).where("again or doc_id != first_id")
+    placed = F.col("start").isNotNull()
+    later = later.groupBy("doc_id", "unit").agg(
+        *(F.first(c, ignorenulls=True).alias(c) for c in ("start", "stop", "n_words")),
+        F.first(F.when(placed, F.col("first_id")), ignorenulls=True).alias("first_id"), F.max(~placed).alias("whole_line"),
+    )
     run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
+    in_run = F.sum("n_words").over(Window.partitionBy("doc_id", "run"))
+    going = later.withColumn("run", run).withColumn("in_run", in_run).where(F.col("whole_line") | (F.col("in_run") >= least_words))
     return (
-        later.withColumn("run", run).groupBy("doc_id", "run")
+        going.withColumn("run", run).groupBy("doc_id", "run")
         .agg(
             F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("n_words").alias("n_words"),
             F.array_sort(F.collect_set("first_id")).alias("kept_in"),
         )
-        .where(F.col("n_words") >= least_words).drop("run")
+        .drop("run")
     )
 
 

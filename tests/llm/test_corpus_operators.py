@@ -206,6 +206,13 @@ def test_repeated_passages_leave_the_first(spark):
     assert cut[0] == texts[0] and cut[5] == "" and cut[3] is None and cut[1] == texts[1].replace(passage + " ", "")
 
 
+def test_later_copies_of_short_lines_go(spark):
+    texts = ["Read on. Or not.\nSee you.", "A b c. See you. D e f.\n read  ON. Or not. \n\nsee you.\nnew", "See you.\nx\nSee you. Or not.\nx"]
+    spans = repeated_passages.repeated_spans(documents(spark, texts))
+    found = sorted((r["doc_id"], texts[r["doc_id"]][r["start"] : r["stop"]], r["n_words"], r["kept_in"]) for r in spans.collect())
+    assert found == [(1, " read  ON. Or not. \n\nsee you.\n", 6, [0]), (2, "See you.\n", 2, [0]), (2, "x", 1, [2])]
+
+
 def test_archives_keep_payloads_and_refer_to_the_last_copy(spark):
     about = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
     payloads = {1: b"a" * 1500, 2: b"a" * 1500, 3: b"tiny", 4: b"tiny", 5: b"", 6: b"\r\n\r\nWARC/1.0\r\n" * 100}
