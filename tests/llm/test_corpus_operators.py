@@ -213,6 +213,18 @@ def test_later_copies_of_short_lines_go(spark):
     assert found == [(1, " read  ON. Or not. \n\nsee you.\n", 6, [0]), (2, "See you.\n", 2, [0]), (2, "x", 1, [2])]
 
 
+def test_repeats_without_spaces_are_long_by_characters(spark):
+    rng = random.Random(3)
+
+    def sentence(n: int) -> str:  # made-up characters without meaning
+        return "".join(rng.choices("山水火木金土日月天地人心手足", k=n)) + "。"
+
+    passage, short = sentence(90) + sentence(60), sentence(20)
+    texts = [sentence(30) + passage + short, f"{sentence(30)}{passage}{sentence(9)}{short}{sentence(9)}"]
+    (span,) = repeated_passages.repeated_spans(documents(spark, texts)).collect()
+    assert (span["doc_id"], texts[1][span["start"] : span["stop"]], span["kept_in"]) == (1, passage, [0])
+
+
 def test_archives_keep_payloads_and_refer_to_the_last_copy(spark):
     about = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
     payloads = {1: b"a" * 1500, 2: b"a" * 1500, 3: b"tiny", 4: b"tiny", 5: b"", 6: b"\r\n\r\nWARC/1.0\r\n" * 100}
