@@ -6,18 +6,22 @@ counted over the whole corpus. A text's score comes from the examples with the
 largest cosines, which vote by similarity; a monotone curve, fitted to the examples'
 own left-one-out votes, turns votes into probabilities.
 
-The examples lie in an inverted index cut into blocks. Each word's largest weight in
+A text without markers, say in a language with few toxic examples, is compared with all
+examples by TF-IDF vectors of all words instead, and has a curve of its own.
+
+For markers, the examples lie in an inverted index cut into blocks. Each word's largest weight in
 a block bounds what a block can reach, so blocks that can't hold a nearer example
 are skipped and the result is still exact.
 
 Examples are a bounded sample (MOST_EXAMPLES for each label), and so are
-markers (MOST_MARKERS): every task holds the whole index. All else covers all documents.
+markers (MOST_MARKERS): every task holds both indexes. All else covers all documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,10 @@ LEAST_LIFT = 4.0
 NEIGHBOURS = 15
 #: Examples in a block of the index, and blocks that are searched in any case.
 BLOCK, FIRST_BLOCKS = 128, 4
+#: Texts that are compared by all words at a time.
+TEXTS = 64
+#: A word in more than one of so many examples has a column of a dense matrix, others have postings.
+COMMON = 16
 
 
 def _word_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -71,16 +79,17 @@ def _places(known: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return same, at[same]
 
 
-def _frequencies(markers):
+def _frequencies(vocabulary):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, rows = markers.value, 0
+        known, rows = vocabulary.value, 0
         found = np.zeros(len(known) + 1, dtype=np.int64)
         for batch in batches:
             for words, _ in _word_counts(batch.column("text")):
                 found[_places(known, words)[1]] += 1
             rows += len(batch)
         found[-1] = rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], ["place", "n"])
+        places = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(found[places])], ["place", "n"])
 
     return count
 
@@ -101,6 +110,78 @@ def _association(toxic: Column, documents: Column, all_toxic: float, all_documen
     return F.when(frequent, ratio).otherwise(0.0)
 
 
+def _tf_idf(known: np.ndarray, weights: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of a text's known words and their TF-IDF weights, of length 1 together."""
+    same, at = _places(known, words)
+    values = (1 + np.log(counts[same])) * weights[at]
+    return at, values / max(np.sqrt(values @ values), 1e-12)
+
+
+def _postings(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of some slices, one slice after the other."""
+    return np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class WordIndex:
+    """Labelled examples by all their words, and the curve from votes to probabilities."""
+
+    def __init__(self, words: np.ndarray, weights: np.ndarray, examples: list[dict]):
+        self.words, self.weights = words, weights
+        self.ids = np.array([x["doc_id"] for x in examples], dtype=np.int64)
+        self.toxic = np.array([x["toxic"] for x in examples], dtype=np.float64)
+        vectors = [self.vector(x["words"], x["counts"]) for x in examples]
+        self.begin = np.cumsum([0, *(len(at) for at, _ in vectors)])
+        self.at = np.concatenate([np.empty(0, np.int32), *(at.astype(np.int32) for at, _ in vectors)])
+        self.values = np.concatenate([np.empty(0, np.float32), *(v.astype(np.float32) for _, v in vectors)])
+        row = np.repeat(np.arange(len(examples), dtype=np.int32), np.diff(self.begin))
+        common = np.bincount(self.at, minlength=len(words)) * COMMON > len(examples)
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.dense = np.zeros((common.sum(), len(examples)), dtype=np.float32)
+        dense = common[self.at]
+        self.dense[self.column[self.at[dense]], row[dense]] = self.values[dense]
+        rare = np.flatnonzero(~dense)
+        rare = rare[np.argsort(self.at[rare], kind="stable")]
+        self.first = np.searchsorted(self.at[rare], np.arange(len(words) + 1))
+        self.rows, self.shares = row[rare], self.values[rare]
+        self.votes = self.chances = np.zeros(1)
+
+    def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _tf_idf(self.words, self.weights, words, counts)
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], but: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions and cosines of each text's nearest examples, without the one at its place in `but`.
+
+        Cosines with all examples are summed in single precision; those that could be among
+        the nearest are then summed again in double, so results don't depend on the other texts.
+        """
+        sums = np.zeros((len(texts), len(self.dense)), dtype=np.float32)
+        for own, (at, values) in zip(sums, texts):
+            column = self.column[at]
+            own[column[column >= 0]] = values[column >= 0]
+        sums = sums @ self.dense
+        whole = np.zeros(len(self.words))
+        for i, (own, (at, values)) in enumerate(zip(sums, texts)):
+            sizes = self.first[at + 1] - self.first[at]
+            posting = _postings(self.first[at], sizes)
+            own += np.bincount(self.rows[posting], self.shares[posting] * np.repeat(values, sizes), len(own))
+            if but:
+                own[but[i]] = 0
+            least = np.partition(own, -NEIGHBOURS)[-NEIGHBOURS] - 1e-5 if len(own) > NEIGHBOURS else 0
+            rows = np.flatnonzero(own > max(least, 0))
+            whole[at] = values
+            parts = [slice(self.begin[r], self.begin[r + 1]) for r in rows]
+            scores = np.array([whole[self.at[p]] @ self.values[p].astype(np.float64) for p in parts]).round(9)
+            whole[at] = 0
+            near = np.lexsort((rows, -scores))[:NEIGHBOURS]
+            yield rows[near], scores[near]
+
+
+def _vote(toxic: np.ndarray, scores: np.ndarray) -> float:
+    """The toxic share of neighbours, weighted by squared cosine."""
+    strength = scores**2
+    return float(strength @ toxic / strength.sum()) if strength.any() else 0.0
+
+
 @dataclass
 class ExampleIndex:
     """Labelled examples by marker, in blocks, and the curve from votes to probabilities."""
@@ -115,19 +196,18 @@ class ExampleIndex:
     highest: np.ndarray  # largest value by marker and block
     votes: np.ndarray
     chances: np.ndarray
-    without: float  # chance of texts that have no marker
+    without: float  # chance of texts that share no word with an example
+    every_word: WordIndex  # for texts that have no marker
 
     def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Markers of a text and their TF-IDF weights, of length 1 together."""
-        same, at = _places(self.markers, words)
-        values = (1 + np.log(counts[same])) * self.weights[at]
-        return at, values / max(np.sqrt(values @ values), 1e-12)
+        return _tf_idf(self.markers, self.weights, words, counts)
 
     def _cosines(self, blocks: np.ndarray, at: np.ndarray, values: np.ndarray, but: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the examples in some blocks that share a marker with a text."""
         begin = self.first[blocks][:, at]
         sizes = (self.first[blocks][:, at + 1] - begin).ravel()
-        posting = np.repeat(begin.ravel() - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        posting = _postings(begin.ravel(), sizes)
         own = np.bincount(self.rows[posting], self.values[posting] * np.repeat(np.tile(values, len(blocks)), sizes))
         hit = np.flatnonzero(own)
         hit = hit[hit != but]
@@ -153,13 +233,15 @@ class ExampleIndex:
                 least = scores.min() + 1e-9
         return rows, scores
 
-    def vote(self, rows: np.ndarray, scores: np.ndarray) -> float:
-        """The toxic share of the neighbours, weighted by squared cosine."""
-        strength = scores**2
-        return float(strength @ self.toxic[rows] / strength.sum()) if len(rows) else 0.0
-
-    def chance(self, rows: np.ndarray, scores: np.ndarray) -> float:
-        return float(np.interp(self.vote(rows, scores), self.votes, self.chances)) if len(rows) else self.without
+    def judge(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, np.ndarray]]:
+        """The chance that each text (words and counts) is toxic, and the ids of its nearest examples."""
+        marked = [self.vector(*text) for text in texts]
+        others = self.every_word.nearest([self.every_word.vector(*t) for t, (at, _) in zip(texts, marked) if not len(at)])
+        for at, values in marked:
+            index = self if len(at) else self.every_word
+            rows, scores = self.nearest(at, values) if len(at) else next(others)
+            vote = _vote(index.toxic[rows], scores)
+            yield float(np.interp(vote, index.votes, index.chances)) if len(rows) else self.without, index.ids[rows]
 
 
 def _monotone(votes: np.ndarray, toxic: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,11 +257,20 @@ def _monotone(votes: np.ndarray, toxic: np.ndarray, sizes: np.ndarray) -> tuple[
     return np.array([x for p in pools for x in p[:2]]), np.maximum.accumulate(np.repeat(levels, 2))
 
 
-def _build(markers, frequencies, documents, examples, sizes) -> ExampleIndex:
+def _build(markers, vocabulary, frequencies, documents, examples, sizes) -> ExampleIndex:
     weights = np.log((1 + documents) / (1 + frequencies)) + 1
-    index = ExampleIndex(markers, weights, *[np.empty(0)] * 8, 0.0)
-    vectors = [(*index.vector(np.array(x["words"], dtype=np.int64), np.array(x["counts"])), x) for x in examples]
-    none = [x for at, _, x in vectors if not len(at)]
+    every_word = WordIndex(vocabulary, weights, examples)
+    index = ExampleIndex(markers, weights[np.searchsorted(vocabulary, markers)], *[np.empty(0)] * 8, 0.0, every_word)
+    vectors = [(*index.vector(x["words"], x["counts"]), x) for x in examples]
+    places = [i for i, (at, *_) in enumerate(vectors) if not len(at)]
+    none = [examples[i] for i in places]
+    if none:
+        votes = []
+        for part in batched(places, TEXTS):
+            found = every_word.nearest([every_word.vector(examples[i]["words"], examples[i]["counts"]) for i in part], list(part))
+            votes += [_vote(every_word.toxic[rows], scores) for rows, scores in found]
+        own = np.array([sizes[x["toxic"]] for x in none])
+        every_word.votes, every_word.chances = _monotone(np.array(votes), every_word.toxic[places], own)
     # Examples with the same strongest marker share blocks, which makes the bounds tight.
     vectors = sorted((v for v in vectors if len(v[0])), key=lambda v: (int(v[0][np.argmax(v[1])]), v[2]["doc_id"]))
     blocks = -(-len(vectors) // BLOCK)
@@ -195,7 +286,8 @@ def _build(markers, frequencies, documents, examples, sizes) -> ExampleIndex:
     index.rows, index.values = row[order], value[order]
     index.highest = np.zeros((len(markers), blocks))
     np.maximum.at(index.highest, (marker, row // BLOCK), value)
-    votes = np.array([index.vote(*index.nearest(at, v, i)) for i, (at, v, _) in enumerate(vectors)])
+    near = (index.nearest(at, v, i) for i, (at, v, _) in enumerate(vectors))
+    votes = np.array([_vote(index.toxic[rows], scores) for rows, scores in near])
     index.votes, index.chances = _monotone(votes, index.toxic, np.array([sizes[x["toxic"]] for *_, x in vectors]))
     good, size = sum(sizes[1] for x in none if x["toxic"]), sum(sizes[x["toxic"]] for x in none)
     index.without = (good + 0.5) / (size + 1) if size else 0.0
@@ -227,39 +319,29 @@ def example_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
             .where(F.col("association") >= LEAST_ASSOCIATION).orderBy(F.desc("association"), "word").limit(MOST_MARKERS)
         )
         markers = np.sort(np.array([row["word"] for row in found.collect()], dtype=np.int64))
-    known = session.sparkContext.broadcast(markers)
-    counted = docs.select("text").mapInArrow(_frequencies(known), "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-    frequencies = np.zeros(len(markers) + 1)
-    for row in counted.collect():
-        frequencies[row["place"]] = row["n"]
-    own = examples.mapInArrow(_only(known), examples.schema).collect()
+    own = _examples(examples.orderBy("doc_id").toArrow())
+    vocabulary = np.unique(np.concatenate([np.empty(0, np.int64), *(x["words"] for x in own)]))
+    known = session.sparkContext.broadcast(vocabulary)
+    counted = docs.select("text").mapInArrow(_frequencies(known), "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    frequencies = np.zeros(len(vocabulary) + 1)
+    frequencies[counted["place"].to_numpy()] = counted["n"].to_numpy()
     taken = {x: min(n, MOST_EXAMPLES) for x, n in totals.items()}
     sizes = {x: totals[x] / taken[x] if taken.get(x) else 1.0 for x in (0, 1)}
-    return _build(markers, frequencies[:-1], frequencies[-1], own, sizes)
+    return _build(markers, vocabulary, frequencies[:-1], frequencies[-1], own, sizes)
 
 
-def _only(markers):
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, counts = [], []
-            for own, n in zip(batch.column("words"), batch.column("counts")):
-                own, n = own.values.to_numpy(), n.values.to_numpy()
-                same, _ = _places(markers.value, own)
-                words.append(own[same])
-                counts.append(n[same])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic"), _lists(words, pa.int64()), _lists(counts, pa.int64())],
-                batch.schema.names,
-            )
-
-    return keep
+def _examples(table: pa.Table) -> list[dict]:
+    """Rows of the examples, with words and counts as arrays."""
+    lists = zip(*([x.values.to_numpy() for x in table[c]] for c in ("words", "counts")))
+    rows = zip(table["doc_id"].to_pylist(), table["toxic"].to_pylist(), lists)
+    return [{"doc_id": i, "toxic": toxic, "words": words, "counts": counts} for i, toxic, (words, counts) in rows]
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """`docs` with `toxicity` (0 to 1) and `toxicity_evidence`, ids of the nearest examples, nearest first.
 
-    Every row stays. A null or empty text, like any other without markers, gets the share of toxic
-    texts among examples without markers, and no evidence. Columns with these names are replaced.
+    Every row stays. A null or empty text, like any other that shares no word with an example, gets the share
+    of toxic texts among examples without markers, and no evidence. Columns with these names are replaced.
     """
     docs = docs.drop("toxicity", "toxicity_evidence")
     schema = docs.withColumns({"toxicity": F.lit(0.0), "toxicity_evidence": F.array().cast("array<long>")}).schema
@@ -268,12 +350,9 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            found = []
-            for words, counts in _word_counts(batch.column("text")):
-                at, values = own.vector(words, counts)
-                found.append(own.nearest(at, values) if len(at) else (at, values))
-            scores = pa.array([own.chance(*x) for x in found], pa.float64())
-            evidence = _lists([own.ids[rows] if len(rows) else rows for rows, _ in found], pa.int64())
+            found = [x for part in batched(_word_counts(batch.column("text")), TEXTS) for x in own.judge(part)]
+            scores = pa.array([chance for chance, _ in found], pa.float64())
+            evidence = _lists([ids for _, ids in found], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores, evidence], schema.names)
 
     return docs.mapInArrow(score, schema)

@@ -194,6 +194,18 @@ def test_toxicity_learns_from_examples(spark):
     assert all(0 <= r["toxicity"] < 0.5 for r in none)
 
 
+def test_toxicity_of_texts_without_markers(spark):
+    rng = random.Random(6)  # "grk" and the words in "vrl hux" are made-up insults of two languages, the second with five examples
+    rows = [(i, made_up(rng, 12) + (" grk" if i % 4 == 0 else " vrl hux pym" if i in (1, 2, 3, 5, 6, 301) else "")) for i in range(310)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    toxic = (F.col("doc_id") % 4 == 0) | F.col("doc_id").isin(1, 2, 3, 5, 6)
+    index = toxicity.example_index(docs, docs.where("doc_id < 300").select("doc_id", toxic.cast("int").alias("toxic")))
+    assert len(index.markers) == 1
+    found = {r["doc_id"]: r for r in toxicity.score_toxicity(docs.where("doc_id >= 300"), index).collect()}
+    assert [i for i, r in found.items() if r["toxicity"] >= 0.5] == [300, 301, 304, 308]
+    assert set(found[301]["toxicity_evidence"][:5]) == {1, 2, 3, 5, 6}
+
+
 def test_repeated_passages_leave_the_first(spark):
     rng = random.Random(9)
     passage = made_up(rng, 30).capitalize() + ". " + made_up(rng, 25) + "."
