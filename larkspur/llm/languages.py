@@ -207,8 +207,12 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     counts[counted["slot"].to_numpy(), counted["label"].to_numpy()] += counted["n"].to_numpy()
     lexicon = np.log(counts / counts.sum(axis=0))
     lexicon -= lexicon.mean(axis=1, keepdims=True)
-    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("label", "doc_id").withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= MOST_EXAMPLES)
+    # Of a frequent language only about thrice as many ids as are needed are ranked.
+    sizes = labelled.groupBy("label").agg(F.count("*").alias("documents"))
+    ids = labelled.select("label", "doc_id", F.xxhash64("doc_id").alias("draw")).join(F.broadcast(sizes), "label")
+    ids = ids.where(F.pmod("draw", "documents") < 3 * MOST_EXAMPLES)
+    by_hash = Window.partitionBy("label").orderBy("draw", "doc_id")
+    chosen = ids.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= MOST_EXAMPLES)
     examples = labelled.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
     sample = examples.select("label", "text").mapInArrow(_pieces, "label long, words array<string>")
     pieces = sorted((r["label"], r["words"]) for r in sample.collect())
