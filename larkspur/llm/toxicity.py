@@ -1,50 +1,54 @@
 """Toxicity of whole texts by their nearest labelled examples.
 
-Words that occur in toxic examples far more often than in others are markers.
-Texts and examples are TF-IDF vectors of their markers, with document frequencies
-counted over the whole corpus. A text's score comes from the examples with the
-largest cosines, which vote by similarity; a monotone curve, fitted to the examples'
-own left-one-out votes, turns votes into probabilities.
+Texts and examples are TF-IDF vectors of all their words, with document frequencies counted
+over the whole corpus. A word weighs more the closer the examples tie it to toxicity: an
+insult in a long text would otherwise drown in ordinary words. A text's score comes from the
+examples with the largest cosines, which vote by similarity; a monotone curve, fitted to the
+examples' own left-one-out votes, turns votes into probabilities.
 
-A text without markers, say in a language with few toxic examples, is compared with all
-examples by TF-IDF vectors of all words instead, and has a curve of its own.
-
-For markers, the examples lie in an inverted index cut into blocks. Each word's largest weight in
+The examples lie in an inverted index cut into blocks. The largest weight of each frequent word in
 a block bounds what a block can reach, so blocks that can't hold a nearer example
 are skipped and the result is still exact.
 
-Examples are a bounded sample (MOST_EXAMPLES for each label), and so are
-markers (MOST_MARKERS): every task holds both indexes. All else covers all documents.
+Examples are a bounded sample (MOST_EXAMPLES for each label); all else covers all documents.
+Tasks build the index and write it to the shared folder, from where each worker loads it; the
+driver holds counts and the examples' votes.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.sources.store import stored
 from larkspur.llm.words import ALPHANUMERIC, hashed_words
 from larkspur.plans.tables import read_table
+from larkspur.session import fresh_work_dir
+from larkspur.sources.store import stored
 
 MOST_EXAMPLES = 10_000
-MOST_MARKERS = 8_192
-#: Least log-likelihood ratio between a marker and the toxic label.
-LEAST_ASSOCIATION = 20.0
-#: How many times more often a marker occurs in toxic examples than in others, at least.
-LEAST_LIFT = 4.0
 NEIGHBOURS = 15
-#: Examples in a block of the index, and blocks that are searched in any case.
-BLOCK, FIRST_BLOCKS = 128, 4
-#: Texts that are compared by all words at a time.
-TEXTS = 64
-#: A word in more than one of so many examples has a column of a dense matrix, others have postings.
+#: Log-likelihood ratio between a word and the toxic label at which the word has half its extra weight.
+#: Of a million unrelated words, one reaches 24 by chance.
+ASSOCIATION = 30.0
+#: Weight of words that have nothing to do with the label, as a share of the extra weight.
+ORDINARY = 0.1
+#: Examples in a block of the index, and texts that are compared at a time.
+BLOCK, TEXTS = 128, 64
+#: Most files that hold a table which every worker loads.
+SHARED_FILES = 8
+#: A word in more than one of so many examples lies in the blocks' matrices, others have postings.
 COMMON = 16
+#: Share of the blocks that are searched in any case.
+FIRST = 0.2
 
 
 def _word_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -79,42 +83,54 @@ def _places(known: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return same, at[same]
 
 
-def _frequencies(vocabulary):
+def _shared_table(table: DataFrame, purpose: str) -> tuple[str, ...]:
+    """Write a table for workers to load whole, by the returned file names."""
+    context, path = table.sparkSession.sparkContext, fresh_work_dir(table.sparkSession, purpose)
+    table.coalesce(SHARED_FILES).write.parquet(path)
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration()).listStatus(folder)
+    parts = [f.getPath() for f in files if f.getPath().getName().startswith("part-")]
+    for part in parts:
+        context.addFile(part.toString())
+    return tuple(part.getName() for part in parts)
+
+
+def _loaded_table(files: tuple[str, ...], *columns: str) -> pa.Table:
+    return pa.concat_tables(pq.read_table(SparkFiles.get(f), columns=list(columns)) for f in files).combine_chunks()
+
+
+def _frequencies(vocabulary: tuple[str, ...]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, rows = vocabulary.value, 0
-        found = np.zeros(len(known) + 1, dtype=np.int64)
+        known = np.sort(_loaded_table(vocabulary, "word")["word"].to_numpy())
+        found = np.zeros(len(known), dtype=np.int64)
         for batch in batches:
             for words, _ in _word_counts(batch.column("text")):
                 found[_places(known, words)[1]] += 1
-            rows += len(batch)
-        found[-1] = rows
         places = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(found[places])], ["place", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(known[places]), pa.array(found[places])], ["word", "n"])
 
     return count
 
 
-def _association(toxic: Column, documents: Column, all_toxic: float, all_documents: float) -> Column:
-    """Log-likelihood ratio of a word and the toxic label; 0 if it isn't LEAST_LIFT times as frequent there."""
+def _relevance(toxic: Column, documents: Column, all_toxic: int, all_documents: int) -> Column:
+    """How closely examples tie a word to the toxic label, from ORDINARY to 1 more.
+
+    Rises with the log-likelihood ratio for words that are more frequent in toxic examples.
+    """
+    if not 0 < all_toxic < all_documents:
+        return F.lit(ORDINARY)
 
     def term(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0)
 
-    share = F.lit(all_toxic / all_documents)
+    share = all_toxic / all_documents
     clean, rest = documents - toxic, F.lit(all_documents) - documents
     ratio = 2 * (
         term(toxic, documents * share) + term(clean, documents * (1 - share))
         + term(all_toxic - toxic, rest * share) + term(all_documents - all_toxic - clean, rest * (1 - share))
     )
-    frequent = toxic / all_toxic >= LEAST_LIFT * clean / (all_documents - all_toxic)
-    return F.when(frequent, ratio).otherwise(0.0)
-
-
-def _tf_idf(known: np.ndarray, weights: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of a text's known words and their TF-IDF weights, of length 1 together."""
-    same, at = _places(known, words)
-    values = (1 + np.log(counts[same])) * weights[at]
-    return at, values / max(np.sqrt(values @ values), 1e-12)
+    strength = F.when(toxic > documents * share, F.pow(ratio / ASSOCIATION, 4)).otherwise(0.0)
+    return ORDINARY + strength / (1 + strength)
 
 
 def _postings(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -122,128 +138,114 @@ def _postings(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-class WordIndex:
-    """Labelled examples by all their words, and the curve from votes to probabilities."""
-
-    def __init__(self, words: np.ndarray, weights: np.ndarray, examples: list[dict]):
-        self.words, self.weights = words, weights
-        self.ids = np.array([x["doc_id"] for x in examples], dtype=np.int64)
-        self.toxic = np.array([x["toxic"] for x in examples], dtype=np.float64)
-        vectors = [self.vector(x["words"], x["counts"]) for x in examples]
-        self.begin = np.cumsum([0, *(len(at) for at, _ in vectors)])
-        self.at = np.concatenate([np.empty(0, np.int32), *(at.astype(np.int32) for at, _ in vectors)])
-        self.values = np.concatenate([np.empty(0, np.float32), *(v.astype(np.float32) for _, v in vectors)])
-        row = np.repeat(np.arange(len(examples), dtype=np.int32), np.diff(self.begin))
-        common = np.bincount(self.at, minlength=len(words)) * COMMON > len(examples)
-        self.column = np.where(common, np.cumsum(common) - 1, -1)
-        self.dense = np.zeros((common.sum(), len(examples)), dtype=np.float32)
-        dense = common[self.at]
-        self.dense[self.column[self.at[dense]], row[dense]] = self.values[dense]
-        rare = np.flatnonzero(~dense)
-        rare = rare[np.argsort(self.at[rare], kind="stable")]
-        self.first = np.searchsorted(self.at[rare], np.arange(len(words) + 1))
-        self.rows, self.shares = row[rare], self.values[rare]
-        self.votes = self.chances = np.zeros(1)
+class ExampleIndex:
+    """Labelled examples by word, in blocks that share their plainest word (so, mostly, a language) and their strongest."""
+
+    def __init__(self, words: pa.Table, vectors: pa.Table):
+        order = np.argsort(words["word"].to_numpy())
+        self.words, self.weights = words["word"].to_numpy()[order], words["weight"].to_numpy()[order]
+        vectors = vectors.sort_by([(c, "ascending") for c in ("plainest", "strongest", "doc_id")]).combine_chunks()
+        self.ids, self.toxic = vectors["doc_id"].to_numpy(), vectors["toxic"].to_numpy().astype(np.float64)
+        lists = [vectors[c].combine_chunks() for c in ("places", "values")]
+        self.at, self.values = (x.flatten().to_numpy() for x in lists)
+        self.begin = np.append(0, np.cumsum(lists[0].value_lengths().to_numpy().astype(np.int64)))
+        self.blocks = -(-len(vectors) // BLOCK)
+        frequent = np.bincount(self.at, minlength=len(self.words)) * COMMON > len(vectors)
+        self.dense, rare = [], []
+        for start in range(0, len(vectors), BLOCK):
+            edges = self.begin[start : start + BLOCK + 1]
+            own = slice(edges[0], edges[-1])
+            at, values, row = self.at[own], self.values[own], np.repeat(np.arange(len(edges) - 1, dtype=np.int32), np.diff(edges))
+            dense = frequent[at]
+            common, word = np.unique(at[dense], return_inverse=True)
+            matrix = np.zeros((len(common), BLOCK), dtype=np.float32)
+            matrix[word, row[dense]] = values[dense]
+            self.dense.append((common, matrix))
+            rare.append((at[~dense], row[~dense] + np.int32(start), values[~dense]))
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.dense = [(self.column[at], matrix) for at, matrix in self.dense]
+        self.highest = np.zeros((self.blocks, int(frequent.sum())), dtype=np.float32)
+        for highest, (column, matrix) in zip(self.highest, self.dense):
+            highest[column] = matrix.max(axis=1)
+        at, rows, shares = (np.concatenate(x) for x in zip(*rare)) if rare else (np.empty(0, x) for x in "iif")
+        order = np.argsort(at, kind="stable")
+        self.first = np.searchsorted(at[order], np.arange(len(self.words) + 1))
+        # Each posting is one 64-bit value, a row and a share, so that joining slices copies both at once.
+        self.postings = np.stack([rows[order].view(np.float32), shares[order]], axis=1).view(np.int64).ravel()
 
     def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _tf_idf(self.words, self.weights, words, counts)
+        return tf_idf(self.words, self.weights, words, counts)
+
+    def _sums(self, texts: list[tuple[np.ndarray, np.ndarray]], but: list[int] | None) -> np.ndarray:
+        """Cosines of texts and examples in single precision; -1 in blocks that can't hold a near one.
+
+        Rare words are summed first; with a block's highest weights of common words they bound
+        what it can reach. Blocks below the cosine of the last neighbour in others are skipped.
+        """
+        queries = np.zeros((len(texts), self.highest.shape[1]), dtype=np.float32)
+        sums = np.zeros((len(texts), self.blocks * BLOCK), dtype=np.float32)
+        for query, own, (at, values) in zip(queries, sums, texts):
+            column = self.column[at]
+            query[column[column >= 0]] = values[column >= 0]
+            begin, end = self.first[at], self.first[at + 1]
+            found = np.concatenate([self.postings[:0], *(self.postings[a:b] for a, b in zip(begin.tolist(), end.tolist()) if b > a)])
+            shares = found.view(np.float32)[1::2] * np.repeat(values.astype(np.float32), end - begin)
+            own += np.bincount(found.view(np.int32)[::2], shares, len(own))
+        if but:
+            sums[np.arange(len(texts)), but] = 0
+        by_block = sums.reshape(len(texts), self.blocks, BLOCK)
+        bounds = by_block.max(axis=2) + queries @ self.highest.T
+        left = np.ones(bounds.shape, dtype=bool)
+        for share in (FIRST, 1.0):  # the most promising blocks first: they tell which others may be skipped
+            best = np.where(left, 0, by_block.max(axis=2))
+            least = np.partition(best, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS] if self.blocks > NEIGHBOURS else np.zeros(len(texts))
+            least = np.maximum(least, np.quantile(bounds, 1 - share, axis=1)) if share < 1 and self.blocks else least
+            near = left & (bounds >= least[:, None] - 1e-5)
+            for block, (own, (column, matrix)) in enumerate(zip(near.T, self.dense)):
+                if own.any():
+                    by_block[own, block] += queries[own][:, column] @ matrix
+            left &= ~near
+        by_block[left] = -1
+        if but:
+            sums[np.arange(len(texts)), but] = -1
+        return sums
 
     def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], but: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions and cosines of each text's nearest examples, without the one at its place in `but`.
 
-        Cosines with all examples are summed in single precision; those that could be among
-        the nearest are then summed again in double, so results don't depend on the other texts.
+        Examples that could be among the nearest are summed again in double precision, so
+        results don't depend on the other texts.
         """
-        sums = np.zeros((len(texts), len(self.dense)), dtype=np.float32)
-        for own, (at, values) in zip(sums, texts):
-            column = self.column[at]
-            own[column[column >= 0]] = values[column >= 0]
-        sums = sums @ self.dense
         whole = np.zeros(len(self.words))
-        for i, (own, (at, values)) in enumerate(zip(sums, texts)):
-            sizes = self.first[at + 1] - self.first[at]
-            posting = _postings(self.first[at], sizes)
-            own += np.bincount(self.rows[posting], self.shares[posting] * np.repeat(values, sizes), len(own))
-            if but:
-                own[but[i]] = 0
-            least = np.partition(own, -NEIGHBOURS)[-NEIGHBOURS] - 1e-5 if len(own) > NEIGHBOURS else 0
-            rows = np.flatnonzero(own > max(least, 0))
+        for own, (at, values) in zip(self._sums(texts, but), texts):
+            best = own.reshape(self.blocks, BLOCK).max(axis=1)
+            least = np.partition(best, -NEIGHBOURS)[-NEIGHBOURS] if self.blocks > NEIGHBOURS else 0.0
+            rows = np.flatnonzero(own > max(least - 1e-5, 0.0))
+            if len(rows) > NEIGHBOURS:
+                rows = rows[own[rows] >= np.partition(own[rows], -NEIGHBOURS)[-NEIGHBOURS] - 1e-5]
             whole[at] = values
-            parts = [slice(self.begin[r], self.begin[r + 1]) for r in rows]
-            scores = np.array([whole[self.at[p]] @ self.values[p].astype(np.float64) for p in parts]).round(9)
+            sizes = self.begin[rows + 1] - self.begin[rows]
+            posting = _postings(self.begin[rows], sizes)
+            shares = whole[self.at[posting]] * self.values[posting]
+            scores = np.bincount(np.repeat(np.arange(len(rows)), sizes), shares, len(rows)).round(9)
             whole[at] = 0
-            near = np.lexsort((rows, -scores))[:NEIGHBOURS]
+            near = np.lexsort((self.ids[rows], -scores))[:NEIGHBOURS]
             yield rows[near], scores[near]
 
 
+def tf_idf(known: np.ndarray, weights: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of a text's known words and their TF-IDF weights, of length 1 together."""
+    same, at = _places(known, words)
+    values = (1 + np.log(counts[same])) * weights[at]
+    return at, values / max(np.sqrt(values @ values), 1e-12)
+
+
 def _vote(toxic: np.ndarray, scores: np.ndarray) -> float:
     """The toxic share of neighbours, weighted by squared cosine."""
     strength = scores**2
     return float(strength @ toxic / strength.sum()) if strength.any() else 0.0
 
 
-@dataclass
-class ExampleIndex:
-    """Labelled examples by marker, in blocks, and the curve from votes to probabilities."""
-
-    markers: np.ndarray
-    weights: np.ndarray  # inverse document frequency of each marker
-    ids: np.ndarray
-    toxic: np.ndarray
-    first: np.ndarray  # postings of marker m in block b start at first[b, m]
-    rows: np.ndarray  # position of each posting's example
-    values: np.ndarray
-    highest: np.ndarray  # largest value by marker and block
-    votes: np.ndarray
-    chances: np.ndarray
-    without: float  # chance of texts that share no word with an example
-    every_word: WordIndex  # for texts that have no marker
-
-    def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Markers of a text and their TF-IDF weights, of length 1 together."""
-        return _tf_idf(self.markers, self.weights, words, counts)
-
-    def _cosines(self, blocks: np.ndarray, at: np.ndarray, values: np.ndarray, but: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the examples in some blocks that share a marker with a text."""
-        begin = self.first[blocks][:, at]
-        sizes = (self.first[blocks][:, at + 1] - begin).ravel()
-        posting = _postings(begin.ravel(), sizes)
-        own = np.bincount(self.rows[posting], self.values[posting] * np.repeat(np.tile(values, len(blocks)), sizes))
-        hit = np.flatnonzero(own)
-        hit = hit[hit != but]
-        return hit, own[hit].round(9)
-
-    def nearest(self, at: np.ndarray, values: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples, without the one at `but`.
-
-        The blocks with the highest bounds come first. Of the others, only those whose
-        bound exceeds the cosine of the last neighbour found so far can hold a nearer one.
-        """
-        bounds = values @ self.highest[at]
-        order = np.argsort(-bounds, kind="stable")
-        rows, scores, least = np.empty(0, dtype=np.int64), np.empty(0), 1e-9
-        for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
-            found = self._cosines(blocks[bounds[blocks] > least], at, values, but)
-            rows, scores = np.append(rows, found[0]), np.append(scores, found[1])
-            if len(rows) > NEIGHBOURS:
-                near = np.flatnonzero(scores >= np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS])
-                near = near[np.lexsort((rows[near], -scores[near]))][:NEIGHBOURS]
-                rows, scores = rows[near], scores[near]
-            if len(rows) == NEIGHBOURS:
-                least = scores.min() + 1e-9
-        return rows, scores
-
-    def judge(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, np.ndarray]]:
-        """The chance that each text (words and counts) is toxic, and the ids of its nearest examples."""
-        marked = [self.vector(*text) for text in texts]
-        others = self.every_word.nearest([self.every_word.vector(*t) for t, (at, _) in zip(texts, marked) if not len(at)])
-        for at, values in marked:
-            index = self if len(at) else self.every_word
-            rows, scores = self.nearest(at, values) if len(at) else next(others)
-            vote = _vote(index.toxic[rows], scores)
-            yield float(np.interp(vote, index.votes, index.chances)) if len(rows) else self.without, index.ids[rows]
-
-
 def _monotone(votes: np.ndarray, toxic: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rising curve nearest to weighted labels (isotonic regression), pulled slightly off 0 and 1."""
     pools: list[list[float]] = []
@@ -257,44 +259,68 @@ def _monotone(votes: np.ndarray, toxic: np.ndarray, sizes: np.ndarray) -> tuple[
     return np.array([x for p in pools for x in p[:2]]), np.maximum.accumulate(np.repeat(levels, 2))
 
 
-def _build(markers, vocabulary, frequencies, documents, examples, sizes) -> ExampleIndex:
-    weights = np.log((1 + documents) / (1 + frequencies)) + 1
-    every_word = WordIndex(vocabulary, weights, examples)
-    index = ExampleIndex(markers, weights[np.searchsorted(vocabulary, markers)], *[np.empty(0)] * 8, 0.0, every_word)
-    vectors = [(*index.vector(x["words"], x["counts"]), x) for x in examples]
-    places = [i for i, (at, *_) in enumerate(vectors) if not len(at)]
-    none = [examples[i] for i in places]
-    if none:
-        votes = []
-        for part in batched(places, TEXTS):
-            found = every_word.nearest([every_word.vector(examples[i]["words"], examples[i]["counts"]) for i in part], list(part))
-            votes += [_vote(every_word.toxic[rows], scores) for rows, scores in found]
-        own = np.array([sizes[x["toxic"]] for x in none])
-        every_word.votes, every_word.chances = _monotone(np.array(votes), every_word.toxic[places], own)
-    # Examples with the same strongest marker share blocks, which makes the bounds tight.
-    vectors = sorted((v for v in vectors if len(v[0])), key=lambda v: (int(v[0][np.argmax(v[1])]), v[2]["doc_id"]))
-    blocks = -(-len(vectors) // BLOCK)
-    index.ids = np.array([x["doc_id"] for *_, x in vectors], dtype=np.int64)
-    index.toxic = np.array([x["toxic"] for *_, x in vectors], dtype=np.float64)
-    row = np.repeat(np.arange(len(vectors)), [len(at) for at, *_ in vectors])
-    marker = np.concatenate([np.empty(0, np.int64), *(at for at, *_ in vectors)])
-    value = np.concatenate([np.empty(0), *(v for _, v, _ in vectors)])
-    cell = row // BLOCK * len(markers) + marker
-    order = np.argsort(cell, kind="stable")
-    starts = np.searchsorted(cell[order], np.arange(blocks * len(markers) + 1))
-    index.first = np.stack([starts[b * len(markers) : (b + 1) * len(markers) + 1] for b in range(blocks)]) if blocks else np.zeros((0, len(markers) + 1), int)
-    index.rows, index.values = row[order], value[order]
-    index.highest = np.zeros((len(markers), blocks))
-    np.maximum.at(index.highest, (marker, row // BLOCK), value)
-    near = (index.nearest(at, v, i) for i, (at, v, _) in enumerate(vectors))
-    votes = np.array([_vote(index.toxic[rows], scores) for rows, scores in near])
-    index.votes, index.chances = _monotone(votes, index.toxic, np.array([sizes[x["toxic"]] for *_, x in vectors]))
-    good, size = sum(sizes[1] for x in none if x["toxic"]), sum(sizes[x["toxic"]] for x in none)
-    index.without = (good + 0.5) / (size + 1) if size else 0.0
-    return index
-
-
-def example_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
+def _vectors(weights: tuple[str, ...]):
+    """Each example as places of its words among all words, in order, and their weights."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _loaded_table(weights, "word", "weight").sort_by("word")
+        known, weight = table["word"].to_numpy(), table["weight"].to_numpy()
+        for batch in batches:
+            lists = [batch.column(c) for c in ("words", "counts")]
+            ends = np.append(0, np.cumsum(lists[0].value_lengths().to_numpy()))
+            words, counts = (x.flatten().to_numpy() for x in lists)
+            found = [tf_idf(known, weight, words[a:b], counts[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            kinds = [(at[np.argmin(weight[at])], at[np.argmax(values)]) if len(at) else (-1, -1) for at, values in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("toxic"), *(pa.array(k, pa.int64()) for k in zip(*kinds)),
+                 _lists([at for at, _ in found], pa.int32()), _lists([values for _, values in found], pa.float32())],
+                ["doc_id", "toxic", "plainest", "strongest", "places", "values"],
+            )
+
+    return weigh
+
+
+@dataclass
+class ToxicityModel:
+    """Names of the index's files, and the curve from votes to chances."""
+
+    words: tuple[str, ...]
+    vectors: tuple[str, ...]
+    votes: np.ndarray
+    chances: np.ndarray
+    without: float  # chance of texts that share no word with an example
+
+    def judge(self, index: ExampleIndex, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, np.ndarray]]:
+        """The chance that each text (words and counts) is toxic, and the ids of its nearest examples."""
+        for rows, scores in index.nearest([index.vector(*text) for text in texts]):
+            vote = _vote(index.toxic[rows], scores)
+            yield float(np.interp(vote, self.votes, self.chances)) if len(rows) else self.without, index.ids[rows]
+
+
+def example_index(words: tuple[str, ...], vectors: tuple[str, ...]) -> ExampleIndex:
+    """A task's copy of the index. Tasks don't share it, so that it leaves the worker's memory with them."""
+    return ExampleIndex(
+        _loaded_table(words, "word", "weight"), _loaded_table(vectors, "doc_id", "toxic", "plainest", "strongest", "places", "values")
+    )
+
+
+def _own_votes(words: tuple[str, ...], vectors: tuple[str, ...]):
+    """The vote of each example's nearest others."""
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = example_index(words, vectors)
+        for batch in batches:
+            for part in batched(batch.column("place").to_pylist(), TEXTS):
+                texts = [(index.at[a:b], index.values[a:b].astype(np.float64)) for a, b in zip(index.begin[list(part)], index.begin[np.array(part) + 1])]
+                votes = [_vote(index.toxic[rows], scores) for rows, scores in index.nearest(texts, list(part))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(index.toxic[list(part)].astype(np.int64)), pa.array(votes, pa.float64())], ["toxic", "vote"]
+                )
+
+    return vote
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Index the examples that `labels` (doc_id, toxic 0 or 1) names among `docs`.
 
     Of each label, the MOST_EXAMPLES documents first by a hash of their id are
@@ -311,46 +337,42 @@ def example_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     texts = texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     examples = stored(texts.mapInArrow(_with_words, "doc_id long, toxic int, words array<long>, counts array<long>"), "examples")
     toxic, documents = examples.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    markers = np.empty(0, dtype=np.int64)
-    if 0 < toxic < documents:
-        association = _association(F.sum("toxic").cast("double"), F.count("*").cast("double"), float(toxic), float(documents))
-        found = (
-            examples.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(association.alias("association"))
-            .where(F.col("association") >= LEAST_ASSOCIATION).orderBy(F.desc("association"), "word").limit(MOST_MARKERS)
-        )
-        markers = np.sort(np.array([row["word"] for row in found.collect()], dtype=np.int64))
-    own = _examples(examples.orderBy("doc_id").toArrow())
-    vocabulary = np.unique(np.concatenate([np.empty(0, np.int64), *(x["words"] for x in own)]))
-    known = session.sparkContext.broadcast(vocabulary)
-    counted = docs.select("text").mapInArrow(_frequencies(known), "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.zeros(len(vocabulary) + 1)
-    frequencies[counted["place"].to_numpy()] = counted["n"].to_numpy()
-    taken = {x: min(n, MOST_EXAMPLES) for x, n in totals.items()}
-    sizes = {x: totals[x] / taken[x] if taken.get(x) else 1.0 for x in (0, 1)}
-    return _build(markers, vocabulary, frequencies[:-1], frequencies[-1], own, sizes)
-
 
-def _examples(table: pa.Table) -> list[dict]:
-    """Rows of the examples, with words and counts as arrays."""
-    lists = zip(*([x.values.to_numpy() for x in table[c]] for c in ("words", "counts")))
-    rows = zip(table["doc_id"].to_pylist(), table["toxic"].to_pylist(), lists)
-    return [{"doc_id": i, "toxic": toxic, "words": words, "counts": counts} for i, toxic, (words, counts) in rows]
+    vocabulary = stored(
+        examples.select("toxic", F.explode("words").alias("word")).groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("documents")), "example-words",
+    )
+    known = _shared_table(vocabulary.select("word"), "known-words")
+    counted = docs.select("text").mapInArrow(_frequencies(known), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    rarity = F.ln((1 + docs.count()) / (1 + F.col("n"))) + 1
+    weight = rarity * _relevance(F.col("toxic"), F.col("documents"), toxic, documents)
+    words = _shared_table(vocabulary.join(counted, "word").select("word", weight.alias("weight")), "word-weights")
+    vectors = "doc_id long, toxic int, plainest long, strongest long, places array<int>, values array<float>"
+    vectors = _shared_table(examples.mapInArrow(_vectors(words), vectors), "example-vectors")
+
+    places = session.range(documents).withColumnRenamed("id", "place")
+    found = places.mapInArrow(_own_votes(words, vectors), "toxic long, vote double").orderBy("vote", "toxic").toArrow()
+    taken = {x: min(n, MOST_EXAMPLES) for x, n in totals.items()}
+    sizes = np.array([totals[x] / taken[x] if taken.get(x) else 1.0 for x in (0, 1)])
+    labels_found = found["toxic"].to_numpy()
+    own = sizes[labels_found]
+    without = float(own @ labels_found / own.sum()) if documents else 0.0
+    return ToxicityModel(words, vectors, *_monotone(found["vote"].to_numpy(), labels_found, own), without)
 
 
-def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`docs` with `toxicity` (0 to 1) and `toxicity_evidence`, ids of the nearest examples, nearest first.
 
-    Every row stays. A null or empty text, like any other that shares no word with an example, gets the share
-    of toxic texts among examples without markers, and no evidence. Columns with these names are replaced.
+    Every row stays. A null or empty text, like any other that shares no word with an example, gets
+    the share of toxic texts among the labelled, and no evidence. Columns with these names are replaced.
     """
     docs = docs.drop("toxicity", "toxicity_evidence")
     schema = docs.withColumns({"toxicity": F.lit(0.0), "toxicity_evidence": F.array().cast("array<long>")}).schema
-    shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        index = example_index(model.words, model.vectors)
         for batch in batches:
-            found = [x for part in batched(_word_counts(batch.column("text")), TEXTS) for x in own.judge(part)]
+            found = [x for part in batched(_word_counts(batch.column("text")), TEXTS) for x in model.judge(index, list(part))]
             scores = pa.array([chance for chance, _ in found], pa.float64())
             evidence = _lists([ids for _, ids in found], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores, evidence], schema.names)
@@ -360,15 +382,15 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are more likely not toxic, columns unchanged."""
-    return score_toxicity(docs, example_index(docs, labels)).where("toxicity < 0.5").select(*docs.columns)
+    return score_toxicity(docs, learn_toxicity(docs, labels)).where("toxicity < 0.5").select(*docs.columns)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learnt from four fifths of the labelled ones."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    index = example_index(docs, read_table(spark, tables_dir, "labels").where(~held_out))
-    return score_toxicity(docs, index).select(
+    model = learn_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), F.col("toxicity_evidence").alias("evidence"),
     )
