@@ -1,4 +1,4 @@
-"""Token ids of documents as ORC files in document order.
+"""Token ids of documents as ORC files in a given order.
 
 Each row holds one document's ids as an integer array, which ORC stores
 run-length encoded. Files are cut into stripes that tasks read in parallel;
@@ -13,22 +13,26 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larkspur.llm.vocabulary import text_slices
 from larkspur.plans.tables import read_table
 from larkspur.session import fresh_work_dir
 
 #: Ends each document's ids.
 END_ID = 0
+#: Texts that are encoded together.
+SLICE_BYTES = 6_000_000
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.create.index": "true",
@@ -45,45 +49,78 @@ def default_vocabulary() -> str:
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
+    """Encodes texts with a byte-level BPE tokenizer, each distinct piece once.
 
-    Such a tokenizer never joins a space that stands between two other characters to
-    what comes before it, so a text may be cut there and its pieces' ids put
-    together. Ids of short pieces are remembered, up to MOST of them. Strings of
-    special tokens in a text count as ordinary text.
+    Such a tokenizer never joins a letter to a sign that follows it, nor a space that
+    stands between two other characters to what comes before it, so a text may be cut
+    there and its pieces' ids put together. Ids of short pieces are remembered, up to MOST of them.
     """
 
-    MOST, LONGEST = 1_200_000, 40
-    _crowded = re.compile(r" \s"), re.compile(r"[^\S ] ")
-    _cut = re.compile(r"(?<=\S)(?= \S)")
+    MOST, LONGEST, JOINED = 1_200_000, 40, 1_000
+    _CUT = "\x01"
+    #: A space at either end or beside other white space.
+    _CROWDED = r"^ | $| [\s\pZ\pC]|[\s\pZ\pC] "
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = "|".join([self._CUT, *added])  # texts with one of these aren't cut
+        self._line = self._ids(["\n"])[0]
         self._known: dict[str, bytes] = {}
 
-    def _pieces(self, text: str) -> list[str]:
-        if any(x.search(text) for x in self._crowded) or text[:1] == " " or text[-1:] == " ":
-            return self._cut.split(text)
-        first, *rest = text.split(" ")
-        return [first, *(" " + piece for piece in rest)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as unsigned 32-bit integers, one after the other."""
-        cut = [self._pieces(text) for text in texts]
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _pieces(self, texts: pa.Array) -> pa.ListArray:
+        """The pieces of each text."""
+        whole = pc.match_substring_regex(texts, self._whole)
+        own = texts.filter(pc.invert(whole))
+        cut = pc.replace_substring(own, " ", f"{self._CUT} ")
+        if pc.any(crowded := pc.match_substring_regex(own, self._CROWDED)).as_py():
+            cut = pc.if_else(crowded, pc.replace_substring_regex(own, r"([^\s\pZ\pC])( [^\s\pZ\pC])", rf"\1{self._CUT}\2"), cut)
+        cut = pc.replace_substring_regex(cut, r"(\pL)([^\s\pZ\pC\pL\pM\pN])", rf"\1{self._CUT}\2")
+        uncut = texts.filter(whole)
+        single = pa.ListArray.from_arrays(pa.array(np.arange(len(uncut) + 1, dtype=np.int32)), uncut)
+        order = np.argsort(whole.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([pc.split_pattern(cut, self._CUT), single]).take(pa.array(np.argsort(order)))
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """Encode new pieces. Those without inner space go through the tokenizer as lines of one text."""
+        plain = pc.match_substring_regex(pieces, r"^ ?[\p{L}\p{M}\p{N}\p{P}\p{S}]+$")
+        for own in batched(pieces.filter(plain).to_pylist(), self.JOINED):
+            ids = np.frombuffer(self._ids(["\n".join(own)])[0], dtype=np.uint32)
+            ends = np.flatnonzero(ids == np.frombuffer(self._line, dtype=np.uint32)[0])
+            if len(self._line) == 4 and len(ends) == len(own) - 1:
+                edges = zip([0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)])
+                data = ids.tobytes()
+                self._known.update((piece, data[4 * a : 4 * b]) for piece, (a, b) in zip(own, edges))
+            else:
+                self._known.update(zip(own, self._ids(list(own))))
+        others = pieces.filter(pc.invert(plain)).to_pylist()
+        self._known.update(zip(others, self._ids(others)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each text has."""
+        lists = self._pieces(texts)
+        pieces = lists.flatten().dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
         if len(self._known) > self.MOST:
             self._known.clear()
-        new = list(set(chain.from_iterable(cut)).difference(self._known))
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, found))
-        out = [b"".join(map(self._known.__getitem__, pieces)) for pieces in cut]
-        for piece in new:
+        self._learn(pa.array([piece for piece in distinct if piece not in self._known], texts.type))
+        found = [self._known[piece] for piece in distinct]
+        for piece in distinct:
             if len(piece) > self.LONGEST:
                 del self._known[piece]
-        return out
+        codes, sizes = pieces.indices.to_numpy(), np.array([len(x) // 4 for x in found], dtype=np.int64)
+        ids, first = np.frombuffer(b"".join(found), dtype="<i4"), np.cumsum(sizes) - sizes
+        own = sizes[codes]
+        ends = np.append(0, np.cumsum(own))
+        out = ids[np.arange(ends[-1]) + np.repeat(first[codes] - ends[:-1], own)]
+        return out, np.diff(ends[np.append(0, np.cumsum(lists.value_lengths().to_numpy()))])
 
 
 @cache
@@ -92,59 +129,44 @@ def _own_encoder(vocabulary: str) -> PieceEncoder:
     return PieceEncoder(vocabulary)
 
 
-def _groups(texts: pa.Array, most: int = 2_000_000) -> Iterator[list[str]]:
-    """Consecutive texts of about `most` characters together; one at least."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text.as_py() or "")
-        size += len(group[-1])
-        if size >= most:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def _encoder(vocabulary, end_id: int):
-    end = np.array([end_id], dtype="<u4").tobytes()
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = _own_encoder(vocabulary.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            row = 0
-            for texts in _groups(batch.column("text")):
-                ids = [x + end for x in encoder.encode(texts)]
-                counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
+            for row, texts in text_slices(batch.column("text").fill_null(""), SLICE_BYTES):
+                ids, counts = encoder.encode(texts)
+                ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 ends = np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").slice(row, len(ids)),
-                        pa.array(np.full(len(ids), part, dtype=np.int32)),
+                        batch.column("doc_id").slice(row, len(texts)),
+                        pa.array(np.full(len(texts), part, dtype=np.int32)),
                         pa.array(start + ends - counts),
                         pa.array(counts),
-                        pa.ListArray.from_arrays(
-                            pa.array(np.append(0, ends).astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
-                        ),
+                        pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids)),
                     ],
                     ["doc_id", "part", "part_start", "n_tokens", "ids"],
                 )
                 start += int(ends[-1])
-                row += len(ids)
 
     return encode
 
 
-def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = END_ID) -> None:
-    """Encode (doc_id, text) and write the ids under `path` in ascending doc_id order.
+def write_token_files(
+    docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = END_ID, order: Sequence[str] = ("doc_id",)
+) -> None:
+    """Encode (doc_id, text) and write the ids under `path` in ascending order of the `order` columns.
 
-    A null or empty text has just the end id. Null doc_ids come first; rows
-    that repeat a doc_id are all written, next to each other. Other columns are ignored.
+    A null or empty text has just the end id. Nulls come first; rows that repeat a
+    doc_id are all written, by default next to each other. Other columns are ignored.
     `vocabulary` is the text of a byte-level BPE tokenizer file.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary or default_vocabulary())
+    places = [F.col(c).alias(f"order_{i}") for i, c in enumerate(order)]
+    names = [f"order_{i}" for i in range(len(places))]
     ordered = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *places)
+        .repartitionByRange(*names).sortWithinPartitions(*names).select("doc_id", "text")
     )
     ordered.mapInArrow(_encoder(shared, end_id), FILE_SCHEMA).write.options(**ORC_OPTIONS).orc(path)
 

@@ -26,13 +26,13 @@ class WordChunk:
     owner: np.ndarray
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive texts of about CHUNK_BYTES together; one at least."""
+def text_slices(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive texts of about `most` bytes together, one at least, and the position of the first."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
     row = 0
     while row < len(texts):
         done = ends[row - 1] if row else 0
-        end = max(row + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, side="right")))
+        end = max(row + 1, int(np.searchsorted(ends, done + most, side="right")))
         yield row, texts.slice(row, end - row)
         row = end
 
@@ -42,7 +42,7 @@ def word_chunks(texts: pa.Array, separators: str) -> Iterator[WordChunk]:
 
     A null text has no words.
     """
-    for row, part in _slices(texts.fill_null("")):
+    for row, part in text_slices(texts.fill_null("")):
         lists = pc.split_pattern_regex(part, pattern=separators)
         words = lists.flatten().dictionary_encode()
         codes, owner = words.indices.to_numpy(), pc.list_parent_indices(lists).to_numpy()

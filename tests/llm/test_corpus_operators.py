@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import collections
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -13,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from larkspur.llm import (
     decontamination,
     mixing,
@@ -28,6 +31,7 @@ from larkspur.llm import (
 from larkspur.llm.components import connected_components
 from larkspur.llm.words import ALPHANUMERIC, SPACED, hashed_words
 from larkspur.session import fresh_work_dir
+from larkspur.sources.store import stored
 
 DOC = "doc_id long, text string, source string, toxicity string, shard string"
 
@@ -148,7 +152,7 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, texts):
 
     tokenizer = Tokenizer.from_str(token_files.default_vocabulary())
     texts = [*texts[:-2], "a  b\n\n c 's,x. <|endoftext|> ", " "]
-    tokenizer.encode_special_tokens = True
+    texts = [*texts, "a <|endoftext|> b", "a  b c \u00a0 d, e", "line\nline \x01 z"]
     path = fresh_work_dir(spark, "tokens")
     token_files.write_token_files(documents(spark, texts), path)
     start = 0
@@ -188,22 +192,45 @@ def test_toxicity_learns_from_examples(spark):
     rows = [(i, made_up(rng, 30) + (" Grk! zog" if i % 4 == 0 else "")) for i in range(400)] + [(400, None), (401, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = docs.where("doc_id < 300").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
-    scored = toxicity.score_toxicity(docs, toxicity.example_index(docs, labels)).collect()
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect()
     assert all((r["toxicity"] >= 0.5) == (r["doc_id"] % 4 == 0 and r["doc_id"] < 400) for r in scored)
-    none = toxicity.score_toxicity(docs, toxicity.example_index(docs, labels.limit(0))).collect()
-    assert all(0 <= r["toxicity"] < 0.5 for r in none)
+    none = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels.limit(0))).collect()
+    assert len(none) == len(rows) and all(0 <= r["toxicity"] < 0.5 for r in none)
+    assert toxicity.score_toxicity(docs.limit(0), toxicity.learn_toxicity(docs.limit(0), labels)).collect() == []
 
 
-def test_toxicity_of_texts_without_markers(spark):
-    rng = random.Random(6)  # "grk" and the words in "vrl hux" are made-up insults of two languages, the second with five examples
-    rows = [(i, made_up(rng, 12) + (" grk" if i % 4 == 0 else " vrl hux pym" if i in (1, 2, 3, 5, 6, 301) else "")) for i in range(310)]
+def test_toxicity_evidence_equals_all_cosines(spark):
+    rng = random.Random(6)  # "grk" is a made-up insult; common words make dense columns, others postings
+    common = [made_up(rng, 1) for _ in range(30)]
+    rows = [
+        (i, " ".join(rng.choices(common, k=rng.randint(5, 40))) + " " + made_up(rng, 4).replace("é", "e")[: rng.randint(0, 9)] + " grk" * (i % 7 == 0))
+        for i in range(2600)
+    ]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    toxic = (F.col("doc_id") % 4 == 0) | F.col("doc_id").isin(1, 2, 3, 5, 6)
-    index = toxicity.example_index(docs, docs.where("doc_id < 300").select("doc_id", toxic.cast("int").alias("toxic")))
-    assert len(index.markers) == 1
-    found = {r["doc_id"]: r for r in toxicity.score_toxicity(docs.where("doc_id >= 300"), index).collect()}
-    assert [i for i, r in found.items() if r["toxicity"] >= 0.5] == [300, 301, 304, 308]
-    assert set(found[301]["toxicity_evidence"][:5]) == {1, 2, 3, 5, 6}
+    labels = docs.where("doc_id < 2500").select("doc_id", (F.col("doc_id") % 7 == 0).cast("int").alias("toxic"))
+    counts = [collections.Counter(text.lower().split()) for _, text in rows]
+    seen = collections.Counter(w for c in counts for w in c)
+    examples = collections.Counter(w for c in counts[:2500] for w in c)
+    bad = collections.Counter(w for i, c in enumerate(counts[:2500]) if i % 7 == 0 for w in c)
+    n_bad = sum(i % 7 == 0 for i in range(2500))
+
+    def weight(word):
+        table = np.array([[bad[word], examples[word] - bad[word]], [n_bad - bad[word], 2500 - n_bad - examples[word] + bad[word]]])
+        expected = table.sum(axis=1, keepdims=True) * table.sum(axis=0) / 2500
+        ratio = 2 * (table[table > 0] * np.log(table[table > 0] / expected[table > 0])).sum()
+        strength = (ratio / toxicity.ASSOCIATION) ** 4 if table[0, 0] > expected[0, 0] else 0
+        return (math.log(2601 / (1 + seen[word])) + 1) * (toxicity.ORDINARY + strength / (1 + strength))
+
+    place = {w: i for i, w in enumerate(examples)}
+    vectors = np.zeros((2600, len(place)))
+    for row, own in zip(vectors, counts):
+        for w in own.keys() & place.keys():
+            row[place[w]] = (1 + math.log(own[w])) * weight(w)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors[2500:] @ vectors[:2500].T
+    found = toxicity.score_toxicity(docs.where("doc_id >= 2500"), toxicity.learn_toxicity(docs, labels)).orderBy("doc_id").collect()
+    for row, own in zip(found, cosines):
+        assert np.allclose(own[row["toxicity_evidence"]], np.sort(own)[::-1][:15], atol=1e-6)
 
 
 def test_repeated_passages_leave_the_first(spark):
@@ -257,3 +284,11 @@ def test_archives_keep_payloads_and_refer_to_the_last_copy(spark):
         assert row["date"] == "2020-01-02T03:04:05Z"
     with pytest.raises(ValueError, match="declared length"):
         list(web_archives.arc_records(content[:-20]))
+
+
+def test_token_files_keep_the_order_of_the_mix(spark):
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(i, made_up(rng, 20), "de", "abc"[i % 3], 1) for i in range(90)], "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = mixing.mixed_documents(docs)
+    files = corpus_pipeline.write_tokens(spark, stored(mixed, "mixed"), "").orderBy("start").collect()
+    assert [r["doc_id"] for r in files] == [r["doc_id"] for r in mixed.collect()]
