@@ -42,9 +42,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the documents' token ids; return where each document's ids lie in the files."""
+    """Write the documents' token ids in the order of the mix; return where each document's ids lie in the files.
+
+    The mix is stored in its order: by the names of its files, and by row within each.
+    """
     path = fresh_work_dir(spark, "corpus-tokens")
-    write_token_files(docs, path)
+    write_token_files(docs, path, order=("_metadata.file_name", "_metadata.row_index"))
     return token_index(read_token_files(spark, path))
 
 
@@ -58,7 +61,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a tables folder; returns what the last one returns."""
+    """Apply all stages to the documents of a tables folder; returns what the last one returns.
+
+    Null and empty texts pass the filters and end as documents with just an end id; rows that
+    repeat a text count as near-duplicates, of which one stays.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
