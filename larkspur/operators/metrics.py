@@ -105,14 +105,24 @@ def executive_cube(view: DataFrame) -> DataFrame:
     income, so the largest (national) cell is bounded by the income domain,
     not by the record count.
     """
-    v = view.select("year", "state", "purpose", "action_taken", "loan_amount", "income")
+    return cube_of_cells(income_cells(view))
+
+
+def income_cells(view: DataFrame, *by: str) -> DataFrame:
+    """Every additive count of the cube by (year, state, purpose, income), and by further columns.
+
+    Cells of separate parts of the records add up to those of all of them."""
     additive = [
         *M.population_counts(), *[M.action_count(a) for a in schema.ACTION_CODES],
         M.originated_amount_sum(), M.originated_count(),
     ]
+    return view.groupBy(*by, *CUBE_DIMS, "income").agg(*additive)
+
+
+def cube_of_cells(fine: DataFrame) -> DataFrame:
+    """The executive cube of the records that `income_cells` counted."""
     names = ["records", "volume", "decisions", *[f"action_{a}" for a in schema.ACTION_CODES],
              "originated_amount_sum", "originated_count"]
-    fine = v.groupBy(*CUBE_DIMS, "income").agg(*additive)
     sets = [[*[d for d, keep in zip(CUBE_DIMS, mask) if keep], "income"]
             for mask in ((a, b, c) for a in (1, 0) for b in (1, 0) for c in (1, 0))]
     cells = fine.groupingSets(sets, *CUBE_DIMS, "income").agg(
@@ -175,6 +185,31 @@ def lender_volume(view: DataFrame, dim_lender: DataFrame) -> DataFrame:
     )
 
 
+LENDER_COUNTS = ("records", "volume", "decisions", "originations", "denials")
+
+
+def lender_cells(view: DataFrame, *by: str) -> DataFrame:
+    """The counts behind the county, lender and geography marts by (year, state, county,
+    purpose, lei), and by further columns. Cells of separate parts of the records add up."""
+    return view.groupBy(*by, "year", "state", "county", "purpose", "lei").agg(*M.geography_counts())
+
+
+def marts_of_cells(incomes: DataFrame, lenders: DataFrame, dim_lender: DataFrame) -> dict[str, DataFrame]:
+    """The four marts of the records that `income_cells` and `lender_cells` counted."""
+    volume = F.sum("volume").alias("volume")
+    by_lender = lenders.groupBy("year", "state", "purpose", "lei").agg(volume)
+    return {
+        "executive_cube": cube_of_cells(incomes),
+        "county_volume": lenders.groupBy("year", "state", "county", "purpose").agg(volume),
+        "lender_volume": by_lender.join(dim_lender.select("lei", "lender_name"), "lei", "left").select(
+            "year", "state", "purpose", "lei", "lender_name", "volume"
+        ),
+        "geography_metrics": lenders.groupBy("year", "state", "county", "lei").agg(
+            *[F.sum(c).alias(c) for c in LENDER_COUNTS]
+        ),
+    }
+
+
 def state_scorecard(view: DataFrame, f: Filters | None = None) -> DataFrame:
     """The five headline KPIs per state."""
     v = apply_filters(view, f)

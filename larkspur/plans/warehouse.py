@@ -11,6 +11,8 @@ current ones.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,20 @@ CHECK_SCHEMA = T.StructType([
 ])
 
 
+@dataclass
+class Load:
+    """A load that passed all checks and is about to be published."""
+
+    version: str
+    staging: DataFrame  # all staged records
+    added: DataFrame  # those that this load staged
+    replaced: DataFrame | None  # source_file of `added`, whose earlier records are gone; None when all are
+    dims: dict[str, DataFrame]
+
+
+Follower = Callable[[Load], None]
+
+
 class SchemaViolation(ValueError):
     """Raised when the clean input lacks staging columns."""
 
@@ -54,10 +70,12 @@ def build_warehouse_from(
     clean: DataFrame,
     root: str,
     loaded_at: dt.datetime | None = None,
+    follow: Follower | None = None,
 ) -> DataFrame:
     """Load `clean` records into the warehouse under `root`; returns the
     thirteen check rows. Raises (publishing nothing) when a column is
-    missing, a dimension key collides, a lookup fails or a check fails."""
+    missing, a lookup fails or a check fails. `follow` writes what is to be
+    published with the load."""
     missing = missing_staging_columns(clean)
     if missing:
         raise SchemaViolation(f"clean input lacks staging columns: {missing}")
@@ -71,7 +89,8 @@ def build_warehouse_from(
         raise SchemaViolation("clean input is empty")
 
     dims = _extended_dimensions(spark, staging, root, version)
-    return _publish_fact(spark, warehouse.build_fact(staging, dims), staging, dims, root, version)
+    load = Load(version, staging, staging, None, dims)
+    return _publish_fact(spark, warehouse.build_fact(staging, dims), load, root, follow)
 
 
 def _extended_dimensions(spark: SparkSession, staged: DataFrame, root: str, version: str) -> dict[str, DataFrame]:
@@ -90,18 +109,18 @@ def _extended_dimensions(spark: SparkSession, staged: DataFrame, root: str, vers
     return dims
 
 
-def _publish_fact(
-    spark: SparkSession, fact: DataFrame, staging: DataFrame, dims: dict[str, DataFrame], root: str, version: str
-) -> DataFrame:
+def _publish_fact(spark: SparkSession, fact: DataFrame, load: Load, root: str, follow: Follower | None) -> DataFrame:
     """Write the fact, run the thirteen checks and publish; returns their rows."""
-    path = store.write_version(fact, root, "fact", version, partition_by=["application_year"])
-    rows = warehouse.require_all_pass(warehouse.warehouse_checks(staging, read_fact(spark, path), dims))
-    store.publish(spark, root, version)
+    path = store.write_version(fact, root, "fact", load.version, partition_by=["application_year"])
+    rows = warehouse.require_all_pass(warehouse.warehouse_checks(load.staging, read_fact(spark, path), load.dims))
+    if follow:
+        follow(load)
+    store.publish(spark, root, load.version)
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
 
 def load_increment(
-    spark: SparkSession, delivery: DataFrame, root: str, loaded_at: dt.datetime | None = None
+    spark: SparkSession, delivery: DataFrame, root: str, loaded_at: dt.datetime | None = None, follow: Follower | None = None
 ) -> DataFrame:
     """Bring the published warehouse up to date with delivered clean records.
 
@@ -109,6 +128,7 @@ def load_increment(
     changed ones replace all their earlier rows, equal ones and files that the
     delivery lacks stay as they are. Dimensions only gain members, so keys
     survive. Nothing is published when nothing changed or a check fails.
+    `follow` writes what is to be published with the load.
 
     Returns one row per delivered file: status ('new', 'changed' or
     'unchanged'), loaded_rows, fact_rows and originations."""
@@ -129,7 +149,7 @@ def load_increment(
         dims = _extended_dimensions(spark, added, root, version)
         whole = spark.read.parquet(store.write_version(kept.unionByName(added), root, "staging", version))
         updated = fact.join(replaced, "source_row_id", "left_anti").unionByName(warehouse.build_fact(added, dims))
-        _publish_fact(spark, updated, whole, dims, root, version)
+        _publish_fact(spark, updated, Load(version, whole, added, news, dims), root, follow)
     staging, fact, dims = published(spark, root)
     loaded = (
         fact.select("source_row_id", "action_key")

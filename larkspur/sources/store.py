@@ -87,6 +87,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def version_paths(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Folders of the published versions that wrote `table`, oldest first."""
+    paths = [table_path(root, table, version) for version in published_versions(spark, root)]
+    return [path for path in paths if exists(spark, path)]
+
+
 def current_path(spark: SparkSession, root: str, table: str) -> str | None:
     """Folder of the newest published version that wrote `table`.
 

@@ -6,10 +6,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.operators import approval, lenders
+from larkspur.operators import approval, lenders, metrics
+from larkspur.operators.ingest import lending_view
 from larkspur.plans import ingest, marts, names, tables, warehouse
 from larkspur.session import fresh_work_dir
 from larkspur.sources import store
+from tests.helpers import assert_same_rows
 
 
 def test_marts_fall_behind_late_records(spark, sf0001):
@@ -102,9 +104,10 @@ def test_only_new_and_changed_files_are_loaded(spark, sf0001):
     first = valid.filter(F.col("source_file") != late).withColumn(
         "action_taken", F.when(F.col("source_file") == corrected, F.lit(4).cast("bigint")).otherwise(F.col("action_taken"))
     )
-    warehouse.build_warehouse_from(spark, first, root)
+    follow = marts.marts_that_follow(spark, root)
+    warehouse.build_warehouse_from(spark, first, root, follow=follow)
     keys = {r.lei: r.lender_key for r in store.read_current(spark, root, "dim_lender").collect()}
-    found = {r.source_file: r for r in warehouse.load_increment(spark, valid, root).collect()}
+    found = {r.source_file: r for r in warehouse.load_increment(spark, valid, root, follow=follow).collect()}
     want = {r.source_file: r for r in valid.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("action_taken") == 1).alias("originations")).collect()}
     assert found.keys() == want.keys()
@@ -119,3 +122,13 @@ def test_only_new_and_changed_files_are_loaded(spark, sf0001):
     version = store.current_version(spark, root)
     assert {r.status for r in warehouse.load_increment(spark, valid, root).collect()} == {"unchanged"}
     assert store.current_version(spark, root) == version
+    # The marts followed: they equal those of all records, medians included.
+    view = lending_view(valid)
+    rebuilt = metrics.marts_of_cells(metrics.income_cells(view), metrics.lender_cells(view), dims["dim_lender"])
+    for name, mart in rebuilt.items():
+        found_rows = marts.read_mart(spark, root, name).drop("refreshed_at").collect()
+        assert_same_rows([tuple(r) for r in found_rows], [tuple(r) for r in mart.collect()])
+    changes = {(r.year, r.state, r.purpose): r for r in marts.cube_changes(spark, root).collect()}
+    whole = changes[0, "ALL", "ALL"]
+    assert (whole.records, whole.previous_volume) == (valid.count(), first.filter("action_taken != 6").count())
+    assert whole.originations > whole.previous_originations == first.filter("action_taken = 1").count()
