@@ -1,12 +1,9 @@
 """The star schema: staging, five dimensions, the application fact and the
 thirteen warehouse checks.
 
-Keys. Surrogate keys are 64-bit hashes of a NULL-marked encoding of the
-business key, so they are assigned without a global ordering (no
-single-task window over members), are identical on every reload of the
-same input, and new members can never shift existing keys. Existing
-members keep whatever key they already have; a collision between any two
-keys fails the load.
+Keys. New members get numbers above the largest key in use, one range of
+numbers for each partition that writes them. So keys never collide, no task sees
+all members, and existing members keep whatever key they already have.
 
 Joins. The lender, geography, loan and action dimensions are bounded by
 the register's domain (filers, census tracts, product codes, outcome
@@ -19,6 +16,7 @@ provided') holds a large share of the rows.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,30 +28,16 @@ from larkspur.operators.ingest import canonical_geography_columns
 
 # --- keys -------------------------------------------------------------------
 
-def business_key_hash(cols: Sequence[str | Column]) -> Column:
-    """64-bit hash of the values with their NULL positions marked."""
-    parts: list[Column] = []
-    for c in cols:
-        v = F.col(c) if isinstance(c, str) else c
-        parts += [v.isNull(), F.coalesce(v.cast("string"), F.lit(""))]
-    return F.xxhash64(*parts)
-
-
-def duplicate_keys(df: DataFrame, key: str) -> int:
-    """Number of key values used by more than one row (0 when unique)."""
-    return df.groupBy(key).count().filter("count > 1").count()
-
-
-def require_unique_keys(df: DataFrame, key: str, what: str) -> None:
-    """Fail when two members share a surrogate key (a hash collision)."""
-    if duplicate_keys(df, key):
-        raise ValueError(f"{what}: surrogate key collision; refusing to extend the dimension")
-
+def _extend(existing: DataFrame | None, members: DataFrame, key: str) -> DataFrame:
+    """Existing members followed by the new ones, which get fresh values of `key`.
 
-def _extend(existing: DataFrame | None, new_members: DataFrame, key: str, what: str) -> DataFrame:
-    """Existing members followed by the new ones. Key uniqueness is checked
-    by the load on the written dimension (`require_unique_keys`)."""
-    return new_members if existing is None else existing.unionByName(new_members)
+    Write the result once and read it back: another evaluation may number new members anew."""
+    fresh = F.monotonically_increasing_id() + 1
+    if existing is None:
+        return members.select(fresh.alias(key), *members.columns)
+    last = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("last_key"))
+    new = members.crossJoin(F.broadcast(last)).select((F.col("last_key") + fresh).alias(key), *members.columns)
+    return existing.select(*new.columns).unionByName(new)
 
 
 # --- staging ------------------------------------------------------------------
@@ -75,18 +59,20 @@ def profile_hash(cols: Sequence[str] = schema.PROFILE_HASH_COLUMNS) -> Column:
     return F.sha2(F.concat_ws("|", *[F.coalesce(strip(c), F.lit("")) for c in cols]), 256)
 
 
-def stage_records(valid: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def stage_records(valid: DataFrame, loaded_at: dt.datetime, lines: DataFrame | None = None) -> DataFrame:
     """Staged records: the 98 staged source columns with a unique row id
     (increasing in (source_file, source_row) order), one load stamp and the
     applicant-profile hash.
 
     The row id is the file's base + source_row, so no global sort or window over
-    records is needed; the bases have one row per file and are broadcast.
+    records is needed; the bases have one row per file and are broadcast. They come from
+    `lines` (source_file, source_row), if given: the lines that hold the records, as
+    they were before parsing, so that each record is parsed once.
     """
     from larkspur.operators.columns import normalize_columns
 
     v = normalize_columns(valid)
-    bases = F.broadcast(file_bases(v))
+    bases = F.broadcast(file_bases(v if lines is None else lines))
     staged_cols = [c for c in schema.STAGED_SOURCE_COLUMNS if c in v.columns]
     return v.join(bases, "source_file").select(
         (F.col("file_base") + F.col("source_row")).alias("stg_row_id"),
@@ -133,12 +119,7 @@ def dim_lender_build(staging: DataFrame, existing: DataFrame | None = None) -> D
     leis = staging.select("lei").filter(F.col("lei").isNotNull()).distinct()
     if existing is not None:
         leis = leis.join(existing.select("lei"), "lei", "left_anti")
-    new = leis.select(
-        business_key_hash(["lei"]).alias("lender_key"), "lei",
-        F.lit(None).cast("string").alias("lender_name"),
-    )
-    return _extend(existing.select("lender_key", "lei", "lender_name") if existing is not None else None,
-                   new, "lender_key", "dim_lender")
+    return _extend(existing, leis.select("lei", F.lit(None).cast("string").alias("lender_name")), "lender_key")
 
 
 GEO_KEY = ("state", "county", "tract")
@@ -163,12 +144,7 @@ def dim_geography_build(staging: DataFrame, existing: DataFrame | None = None) -
     )
     if existing is not None:
         members = members.join(existing.select(*GEO_KEY), list(GEO_KEY), "left_anti")
-    new = members.select(
-        business_key_hash(list(GEO_KEY)).alias("geo_key"), *GEO_KEY,
-        *[F.col(f"a.{a}").alias(a) for a, _ in schema.TRACT_ATTRIBUTES],
-    )
-    cols = ["geo_key", *GEO_KEY, *[a for a, _ in schema.TRACT_ATTRIBUTES]]
-    return _extend(existing.select(*cols) if existing is not None else None, new, "geo_key", "dim_geography")
+    return _extend(existing, members.select(*GEO_KEY, "a.*"), "geo_key")
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -189,8 +165,7 @@ def dim_loan_build(staging: DataFrame, existing: DataFrame | None = None) -> Dat
     if existing is not None:
         old = existing.select(*cols)
         combos = combos.join(old, _null_safe_on(combos, old, cols), "left_anti")
-    new = combos.select(business_key_hash(cols).alias("loan_key"), *cols)
-    return _extend(existing.select("loan_key", *cols) if existing is not None else None, new, "loan_key", "dim_loan")
+    return _extend(existing, combos, "loan_key")
 
 
 def dim_applicant_profile_build(staging: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -202,13 +177,7 @@ def dim_applicant_profile_build(staging: DataFrame, existing: DataFrame | None =
     )
     if existing is not None:
         members = members.join(existing.select("profile_hash"), "profile_hash", "left_anti")
-    new = members.select(
-        business_key_hash(["profile_hash"]).alias("profile_key"), "profile_hash",
-        *[F.col(f"p.{c}").alias(c) for c in cols],
-    )
-    out_cols = ["profile_key", "profile_hash", *cols]
-    return _extend(existing.select(*out_cols) if existing is not None else None, new, "profile_key",
-                   "dim_applicant_profile")
+    return _extend(existing, members.select("profile_hash", "p.*"), "profile_key")
 
 
 def dim_action_taken_build(staging: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -217,9 +186,7 @@ def dim_action_taken_build(staging: DataFrame, existing: DataFrame | None = None
     ).distinct()
     if existing is not None:
         codes = codes.join(existing.select("action_taken"), "action_taken", "left_anti")
-    new = codes.select(business_key_hash(["action_taken"]).alias("action_key"), "action_taken")
-    return _extend(existing.select("action_key", "action_taken") if existing is not None else None, new,
-                   "action_key", "dim_action_taken")
+    return _extend(existing, codes, "action_key")
 
 
 # --- fact -------------------------------------------------------------------------
@@ -295,26 +262,41 @@ CHECK_NAMES = (
 )
 
 
-def warehouse_checks(staging: DataFrame, fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The thirteen checks as rows (check, actual_count, expected_count,
-    status). Each input is scanned by a few one-row aggregates; the lineage
-    checks share one full outer join on the row id."""
-    st = staging.agg(F.count(F.lit(1)).alias("staging_rows"))
-    st_dup = staging.groupBy("stg_row_id").count().filter("count > 1").agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("duplicate_staging_rows")
+def _by_row_id(staging: DataFrame, fact: DataFrame) -> DataFrame:
+    """The counts of both tables, and how their rows match by row id, as one row.
+
+    Both tables are shuffled once, as narrow rows, and grouped where they lie: first rows
+    that agree in all compared values, then those of an id. Of an id with s staged
+    rows and f facts, the s * f pairs less those that agree are mismatches."""
+    any_null = functools.reduce(lambda a, b: a | b, [F.col(k).isNull() for k in FACT_KEYS])
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    nonpositive = F.coalesce(F.col("loan_amount") <= 0, F.lit(False))
+    staged = staging.select(
+        F.col("stg_row_id").alias("rid"), F.col("activity_year").alias("year"), "loan_amount", "income",
+        one.alias("s"), zero.alias("f"), zero.alias("null_keys"), zero.alias("nonpositive"),
     )
-    any_null = None
-    for k in FACT_KEYS:
-        e = F.col(k).isNull()
-        any_null = e if any_null is None else any_null | e
-    fa = fact.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count_if(any_null).alias("null_foreign_keys"),
-        F.count_if(F.col("loan_amount").isNotNull() & (F.col("loan_amount") <= 0)).alias("nonpositive_amount"),
+    facts = fact.select(
+        F.col("source_row_id").alias("rid"), F.col("application_year").alias("year"), "loan_amount", "income",
+        zero.alias("s"), one.alias("f"), any_null.cast("bigint").alias("null_keys"), nonpositive.cast("bigint").alias("nonpositive"),
     )
-    fa_dup = fact.groupBy("source_row_id").count().filter("count > 1").agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("duplicate_fact_source_rows")
+    counts = ("s", "f", "null_keys", "nonpositive")
+    alike = staged.unionByName(facts).repartition("rid").groupBy("rid", "year", "loan_amount", "income").agg(
+        *[F.sum(c).alias(c) for c in counts]
     )
+    ids = alike.groupBy("rid").agg(*[F.sum(c).alias(c) for c in counts], F.sum(F.col("s") * F.col("f")).alias("agreeing"))
+    s, f = F.col("s"), F.col("f")
+    measures = {
+        "staging_rows": s, "fact_rows": f, "null_foreign_keys": F.col("null_keys"), "nonpositive_amount": F.col("nonpositive"),
+        "duplicate_staging_rows": F.when(s > 1, s), "duplicate_fact_source_rows": F.when(f > 1, f - 1),
+        "staging_without_fact": F.when(f == 0, s), "fact_without_staging": F.when(s == 0, f),
+        "lineage_mismatch": s * f - F.col("agreeing"),
+    }
+    return ids.agg(*[F.coalesce(F.sum(value), zero).alias(name) for name, value in measures.items()])
+
+
+def warehouse_checks(staging: DataFrame, fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The thirteen checks as rows (check, actual_count, expected_count,
+    status)."""
     f = fact
     key_dims = {
         "lender_key": dims["dim_lender"], "geo_key": dims["dim_geography"], "loan_key": dims["dim_loan"],
@@ -334,30 +316,7 @@ def warehouse_checks(staging: DataFrame, fact: DataFrame, dims: dict[str, DataFr
         F.count_if(orphan).alias("orphan_foreign_keys"),
         F.count_if(F.col("dim_action").isNotNull() & ~F.col("dim_action").between(1, 8)).alias("invalid_action"),
     )
-    s_side = staging.select(
-        F.col("stg_row_id").alias("rid"), F.lit(True).alias("in_staging"),
-        F.col("activity_year").alias("s_year"), F.col("loan_amount").alias("s_amount"),
-        F.col("income").alias("s_income"),
-    )
-    f_side = fact.select(
-        F.col("source_row_id").alias("rid"), F.lit(True).alias("in_fact"),
-        F.col("application_year").alias("f_year"), F.col("loan_amount").alias("f_amount"),
-        F.col("income").alias("f_income"),
-    )
-    both = s_side.join(f_side, "rid", "full_outer")
-    mismatch = (
-        ~F.col("s_year").eqNullSafe(F.col("f_year"))
-        | ~F.col("s_amount").eqNullSafe(F.col("f_amount"))
-        | ~F.col("s_income").eqNullSafe(F.col("f_income"))
-    )
-    lin = both.agg(
-        F.count_if(F.col("in_fact").isNull()).alias("staging_without_fact"),
-        F.count_if(F.col("in_staging").isNull()).alias("fact_without_staging"),
-        F.count_if(F.col("in_staging").isNotNull() & F.col("in_fact").isNotNull() & mismatch).alias(
-            "lineage_mismatch"
-        ),
-    )
-    one = st.crossJoin(st_dup).crossJoin(fa).crossJoin(fa_dup).crossJoin(fk).crossJoin(lin)
+    one = _by_row_id(staging, fact).crossJoin(fk)
     rows = [
         ("staging_count_equals_fact", "staging_rows", "fact_rows", "eq"),
         ("fact_count_equals_staging", "fact_rows", "staging_rows", "eq"),

@@ -71,18 +71,20 @@ def build_warehouse_from(
     root: str,
     loaded_at: dt.datetime | None = None,
     follow: Follower | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Load `clean` records into the warehouse under `root`; returns the
     thirteen check rows. Raises (publishing nothing) when a column is
     missing, a lookup fails or a check fails. `follow` writes what is to be
-    published with the load."""
+    published with the load; `lines` are those that `clean` was parsed from, if
+    it isn't stored (see `stage_records`)."""
     missing = missing_staging_columns(clean)
     if missing:
         raise SchemaViolation(f"clean input lacks staging columns: {missing}")
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = store.new_version()
 
-    staged = warehouse.stage_records(clean, loaded_at)
+    staged = warehouse.stage_records(clean, loaded_at, lines)
     staging_path = store.write_version(staged, root, "staging", version)
     staging = spark.read.parquet(staging_path)
     if staging.isEmpty():
@@ -96,16 +98,11 @@ def build_warehouse_from(
 def _extended_dimensions(spark: SparkSession, staged: DataFrame, root: str, version: str) -> dict[str, DataFrame]:
     """The published dimensions with the unseen members of staged rows, written."""
     dims: dict[str, DataFrame] = {}
-    key_of = {
-        "dim_lender": "lender_key", "dim_geography": "geo_key", "dim_loan": "loan_key",
-        "dim_applicant_profile": "profile_key", "dim_action_taken": "action_key",
-    }
     for name in warehouse.DIMENSION_NAMES:
         existing = store.read_current(spark, root, name)
         built = warehouse.BUILDERS[name](staged, existing)
         path = store.write_version(built, root, name, version)
         dims[name] = spark.read.parquet(path)
-        warehouse.require_unique_keys(dims[name], key_of[name], name)
     return dims
 
 
@@ -207,7 +204,8 @@ def star(fact: DataFrame, dims: dict[str, DataFrame], need: tuple[str, ...] = ("
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.stage_records(
-        tables.valid_lines(spark, tables_dir), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        tables.valid_lines(spark, tables_dir), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        tables.read_table(spark, tables_dir, "loan_applications"),
     )
 
 
@@ -250,15 +248,18 @@ def geographic_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _built(spark: SparkSession, tables_dir: str) -> str:
     root = fresh_work_dir(spark, "warehouse")
-    build_warehouse_from(spark, tables.valid_lines(spark, tables_dir), root)
+    load_table(spark, tables_dir, root)
     return root
 
 
+def load_table(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Load the valid records of a tables folder into the warehouse under `root`."""
+    lines = tables.read_table(spark, tables_dir, "loan_applications")
+    return build_warehouse_from(spark, tables.valid_lines(spark, tables_dir), root, lines=lines)
+
+
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = fresh_work_dir(spark, "warehouse")
-    return build_warehouse_from(
-        spark, tables.valid_lines(spark, tables_dir), root
-    )
+    return load_table(spark, tables_dir, fresh_work_dir(spark, "warehouse"))
 
 
 def validate_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

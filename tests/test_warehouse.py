@@ -78,6 +78,34 @@ def test_loan_dimension_nulls_compare_equal(spark):
     assert sorted(r.loan_key for r in again.collect()) == sorted(r.loan_key for r in first.collect())
 
 
+def test_new_members_get_keys_above_those_in_use(spark):
+    old = spark.createDataFrame([(7, "A", "a name"), (3, "B", None)], "lender_key long, lei string, lender_name string")
+    staging = spark.createDataFrame([(f"L{i}",) for i in range(500)] + [("A",), (None,)], "lei string").repartition(5)
+    rows = {r.lei: r.lender_key for r in warehouse.dim_lender_build(staging, old).collect()}
+    assert (rows.pop("A"), rows.pop("B")) == (7, 3)
+    assert len(rows) == len(set(rows.values())) == 500 and min(rows.values()) > 7
+
+
+def test_checks_count_pairs_of_repeated_row_ids(spark):
+    staged = [(1, 2024, 5.0, None), (1, 2024, 5.0, None), (2, 2024, None, 1.0), (3, 2023, 1.0, 1.0)]
+    facts = [(1, 2024, 5.0, None), (1, 2024, 6.0, None), (2, 2024, None, 1.0), (4, 2023, 0.0, 1.0), (4, 2023, 0.0, 1.0)]
+    staging = spark.createDataFrame(staged, "stg_row_id long, activity_year long, loan_amount double, income double")
+    fact = spark.createDataFrame(
+        [(i, *[None if i == 2 else 1] * 5, *r) for i, *r in facts],
+        "source_row_id long, lender_key long, geo_key long, loan_key long, profile_key long, action_key long, "
+        "application_year long, loan_amount double, income double",
+    )
+    names = ("lender", "geo", "loan", "profile")
+    dims = {n: spark.createDataFrame([(1,)], f"{k}_key long") for n, k in zip(("dim_lender", "dim_geography", "dim_loan", "dim_applicant_profile"), names)}
+    dims["dim_action_taken"] = spark.createDataFrame([(1, 9)], "action_key long, action_taken long")
+    found = {r.check: r.actual_count for r in warehouse.warehouse_checks(staging, fact, dims).collect()}
+    assert found == {
+        "staging_count_equals_fact": 4, "fact_count_equals_staging": 5, "count_difference": 1, "staging_not_empty": 4,
+        "duplicate_staging_rows": 2, "duplicate_fact_source_rows": 2, "null_foreign_keys": 1, "orphan_foreign_keys": 1,
+        "invalid_action": 4, "nonpositive_amount": 2, "staging_without_fact": 1, "fact_without_staging": 2, "lineage_mismatch": 2,
+    }
+
+
 @pytest.fixture(scope="module")
 def built(spark, sf0001):
     root = fresh_work_dir(spark, "warehouse-test")
