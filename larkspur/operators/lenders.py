@@ -17,6 +17,8 @@ from larkspur import schema
 from larkspur.functions import measures as M
 from larkspur.functions.filters import Filters, apply_filters
 from larkspur.functions.text import blank_to_null, collapse_spaces, parse_integer, strip, upper_trim
+from larkspur.operators.ranking import numbered
+from larkspur.sources.store import stored
 
 
 # --- rankings over records --------------------------------------------------
@@ -28,16 +30,10 @@ def lender_volumes(view: DataFrame, f: Filters | None = None) -> DataFrame:
 def lender_rank(view: DataFrame, f: Filters | None = None) -> DataFrame:
     """Rank lenders with volume > 0 by volume descending, then LEI; no ties.
 
-    A lender's rank is the number of lenders with a larger volume plus its
-    place among those with the same. Only distinct volumes meet in one task;
-    with n applications there are at most sqrt(2 n) of them."""
-    vols = lender_volumes(view, f).filter(F.col("volume") > 0)
-    larger = Window.orderBy(F.desc("volume")).rowsBetween(Window.unboundedPreceding, -1)
-    ahead = vols.groupBy("volume").agg(F.count(F.lit(1)).alias("n")).select(
-        "volume", F.coalesce(F.sum("n").over(larger), F.lit(0)).alias("ahead")
-    )
-    place = F.row_number().over(Window.partitionBy("volume").orderBy("lei"))
-    ranked = vols.join(ahead, "volume").withColumn("rank", (F.col("ahead") + place).cast("int"))
+    The lenders are numbered in sorted ranges, so however many share a volume, no
+    task sees more than a range of them."""
+    volumes = stored(lender_volumes(view, f).filter(F.col("volume") > 0), "lender-volumes")
+    ranked = numbered(volumes, [F.desc("volume"), F.asc("lei")], "rank").withColumn("rank", F.col("rank").cast("int"))
     return ranked.select(
         "lei", "volume", "rank",
         (F.col("rank") <= 10).alias("top10"), (F.col("rank") <= 15).alias("top15"),

@@ -53,9 +53,15 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def key_uniqueness(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Rows against distinct combinations of `cols` (NULL equal to NULL)."""
+    """Rows against distinct combinations of `cols` (NULL equal to NULL).
+
+    Rows are told apart by a SHA-256 digest of all values with their lengths, so 32 bytes
+    a row are shuffled however many columns there are."""
     cols = list(cols or [c for c in schema.SOURCE_COLUMNS if c in df.columns])
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    values = [F.col(c).cast("string") for c in cols]
+    marked = [F.coalesce(F.concat(F.length(v), F.lit(":"), v), F.lit("-")) for v in values]
+    digest = F.unhex(F.sha2(F.concat(*marked), 256))
+    groups = df.groupBy(digest.alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     agg = groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
