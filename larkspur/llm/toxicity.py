@@ -24,6 +24,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,19 +85,19 @@ def _places(known: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _shared_table(table: DataFrame, purpose: str) -> tuple[str, ...]:
-    """Write a table for workers to load whole, by the returned file names."""
+    """Write a table of a few partitions for workers to load whole, by the returned file names, which keep its order."""
     context, path = table.sparkSession.sparkContext, fresh_work_dir(table.sparkSession, purpose)
-    table.coalesce(SHARED_FILES).write.parquet(path)
+    table.write.parquet(path)
     folder = context._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(context._jsc.hadoopConfiguration()).listStatus(folder)
-    parts = [f.getPath() for f in files if f.getPath().getName().startswith("part-")]
+    parts = sorted((f.getPath() for f in files if f.getPath().getName().startswith("part-")), key=lambda part: part.getName())
     for part in parts:
         context.addFile(part.toString())
     return tuple(part.getName() for part in parts)
 
 
 def _loaded_table(files: tuple[str, ...], *columns: str) -> pa.Table:
-    return pa.concat_tables(pq.read_table(SparkFiles.get(f), columns=list(columns)) for f in files).combine_chunks()
+    return pa.concat_tables(pq.read_table(SparkFiles.get(f), columns=list(columns)) for f in files)
 
 
 def _frequencies(vocabulary: tuple[str, ...]):
@@ -142,36 +143,35 @@ class ExampleIndex:
     """Labelled examples by word, in blocks that share their plainest word (so, mostly, a language) and their strongest."""
 
     def __init__(self, words: pa.Table, vectors: pa.Table):
-        order = np.argsort(words["word"].to_numpy())
-        self.words, self.weights = words["word"].to_numpy()[order], words["weight"].to_numpy()[order]
-        vectors = vectors.sort_by([(c, "ascending") for c in ("plainest", "strongest", "doc_id")]).combine_chunks()
+        words = words.sort_by("word")
+        self.words, self.weights = words["word"].to_numpy(), words["weight"].to_numpy()
         self.ids, self.toxic = vectors["doc_id"].to_numpy(), vectors["toxic"].to_numpy().astype(np.float64)
-        lists = [vectors[c].combine_chunks() for c in ("places", "values")]
-        self.at, self.values = (x.flatten().to_numpy() for x in lists)
-        self.begin = np.append(0, np.cumsum(lists[0].value_lengths().to_numpy().astype(np.int64)))
+        self.at, self.values = (np.concatenate([np.empty(0, k), *(x.flatten() for x in vectors[c].chunks)]) for c, k in (("places", "i"), ("values", "f")))
+        self.begin = np.append(0, np.cumsum(pc.list_value_length(vectors["places"]).to_numpy(), dtype=np.int64))
         self.blocks = -(-len(vectors) // BLOCK)
-        frequent = np.bincount(self.at, minlength=len(self.words)) * COMMON > len(vectors)
-        self.dense, rare = [], []
-        for start in range(0, len(vectors), BLOCK):
+        del vectors
+        pa.default_memory_pool().release_unused()
+        count = np.bincount(self.at, minlength=len(self.words))
+        frequent = count * COMMON > len(self.ids)
+        count[frequent] = 0
+        self.first = np.append(0, np.cumsum(count))
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1).astype(np.int32)
+        self.highest = np.zeros((self.blocks, int(frequent.sum())), dtype=np.float32)
+        # Each posting is one 64-bit value, a row and a share, so that joining slices copies both at once.
+        places, postings, done, self.dense = np.empty(self.first[-1], np.int32), np.empty((self.first[-1], 2), np.int32), 0, []
+        for block, start in enumerate(range(0, len(self.ids), BLOCK)):
             edges = self.begin[start : start + BLOCK + 1]
-            own = slice(edges[0], edges[-1])
-            at, values, row = self.at[own], self.values[own], np.repeat(np.arange(len(edges) - 1, dtype=np.int32), np.diff(edges))
+            at, values = self.at[edges[0] : edges[-1]], self.values[edges[0] : edges[-1]]
+            row = np.repeat(np.arange(len(edges) - 1, dtype=np.int32), np.diff(edges))
             dense = frequent[at]
-            common, word = np.unique(at[dense], return_inverse=True)
-            matrix = np.zeros((len(common), BLOCK), dtype=np.float32)
+            column, word = np.unique(self.column[at[dense]], return_inverse=True)
+            matrix = np.zeros((len(column), BLOCK), dtype=np.float32)
             matrix[word, row[dense]] = values[dense]
-            self.dense.append((common, matrix))
-            rare.append((at[~dense], row[~dense] + np.int32(start), values[~dense]))
-        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
-        self.dense = [(self.column[at], matrix) for at, matrix in self.dense]
-        self.highest = np.zeros((self.blocks, int(frequent.sum())), dtype=np.float32)
-        for highest, (column, matrix) in zip(self.highest, self.dense):
-            highest[column] = matrix.max(axis=1)
-        at, rows, shares = (np.concatenate(x) for x in zip(*rare)) if rare else (np.empty(0, x) for x in "iif")
-        order = np.argsort(at, kind="stable")
-        self.first = np.searchsorted(at[order], np.arange(len(self.words) + 1))
-        # Each posting is one 64-bit value, a row and a share, so that joining slices copies both at once.
-        self.postings = np.stack([rows[order].view(np.float32), shares[order]], axis=1).view(np.int64).ravel()
+            self.dense.append((column, matrix))
+            self.highest[block, column] = matrix.max(axis=1)
+            own = slice(done, done := done + int((~dense).sum()))
+            places[own], postings[own, 0], postings[own, 1] = at[~dense], row[~dense] + start, values[~dense].view(np.int32)
+        self.postings = postings.view(np.int64).ravel()[np.argsort(places, kind="stable")]
 
     def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return tf_idf(self.words, self.weights, words, counts)
@@ -300,7 +300,7 @@ class ToxicityModel:
 def example_index(words: tuple[str, ...], vectors: tuple[str, ...]) -> ExampleIndex:
     """A task's copy of the index. Tasks don't share it, so that it leaves the worker's memory with them."""
     return ExampleIndex(
-        _loaded_table(words, "word", "weight"), _loaded_table(vectors, "doc_id", "toxic", "plainest", "strongest", "places", "values")
+        _loaded_table(words, "word", "weight"), _loaded_table(vectors, "doc_id", "toxic", "places", "values")
     )
 
 
@@ -342,13 +342,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         examples.select("toxic", F.explode("words").alias("word")).groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("documents")), "example-words",
     )
-    known = _shared_table(vocabulary.select("word"), "known-words")
+    known = _shared_table(vocabulary.select("word").coalesce(SHARED_FILES), "known-words")
     counted = docs.select("text").mapInArrow(_frequencies(known), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     rarity = F.ln((1 + docs.count()) / (1 + F.col("n"))) + 1
     weight = rarity * _relevance(F.col("toxic"), F.col("documents"), toxic, documents)
-    words = _shared_table(vocabulary.join(counted, "word").select("word", weight.alias("weight")), "word-weights")
+    words = _shared_table(vocabulary.join(counted, "word").select("word", weight.alias("weight")).coalesce(SHARED_FILES), "word-weights")
     vectors = "doc_id long, toxic int, plainest long, strongest long, places array<int>, values array<float>"
-    vectors = _shared_table(examples.mapInArrow(_vectors(words), vectors), "example-vectors")
+    alike = ("plainest", "strongest", "doc_id")
+    vectors = examples.mapInArrow(_vectors(words), vectors).repartitionByRange(SHARED_FILES, *alike).sortWithinPartitions(*alike)
+    vectors = _shared_table(vectors.drop("plainest", "strongest"), "example-vectors")
 
     places = session.range(documents).withColumnRenamed("id", "place")
     found = places.mapInArrow(_own_votes(words, vectors), "toxic long, vote double").orderBy("vote", "toxic").toArrow()
