@@ -53,10 +53,11 @@ class PieceEncoder:
 
     Such a tokenizer never joins a letter to a sign that follows it, nor a space that
     stands between two other characters to what comes before it, so a text may be cut
-    there and its pieces' ids put together. Ids of short pieces are remembered, up to MOST of them.
+    there and its pieces' ids put together. Ids of short pieces are remembered; beyond MOST of
+    them, only those that the texts at hand use again.
     """
 
-    MOST, LONGEST, JOINED = 1_200_000, 40, 1_000
+    MOST, LONGEST, JOINED = 800_000, 40, 1_000
     _CUT = "\x01"
     #: A space at either end or beside other white space.
     _CROWDED = r"^ | $| [\s\pZ\pC]|[\s\pZ\pC] "
@@ -109,7 +110,7 @@ class PieceEncoder:
         pieces = lists.flatten().dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
         if len(self._known) > self.MOST:
-            self._known.clear()
+            self._known = {piece: self._known[piece] for piece in distinct if piece in self._known}
         self._learn(pa.array([piece for piece in distinct if piece not in self._known], texts.type))
         found = [self._known[piece] for piece in distinct]
         for piece in distinct:
@@ -135,6 +136,7 @@ def _encoder(vocabulary, end_id: int):
         for batch in batches:
             for row, texts in text_slices(batch.column("text").fill_null(""), SLICE_BYTES):
                 ids, counts = encoder.encode(texts)
+                pa.default_memory_pool().release_unused()  # a slice's pieces take many times its size
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 ends = np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(

@@ -162,6 +162,17 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, texts):
         start += len(ids)
 
 
+def test_a_full_encoder_remembers_the_pieces_in_use(monkeypatch):
+    monkeypatch.setattr(token_files.PieceEncoder, "MOST", 3)
+    encoder, learnt = token_files.PieceEncoder(token_files.default_vocabulary()), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: (learnt.append(pieces.to_pylist()), learn(pieces)))
+    first = encoder.encode(pa.array(["one two three four five"]))[0].tolist()
+    again = encoder.encode(pa.array(["one two three six"]))[0].tolist()
+    assert learnt[1] == [" six"] and len(encoder._known) == 4
+    assert again[:3] == first[:3] and len(again) == 4
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = [[int(x) for x in rng.integers(-3, 3, 4)] for _ in range(300)] + [[1, 1, 1, 1]] * 200 + [None, [5], []]
