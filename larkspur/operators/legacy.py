@@ -2,9 +2,9 @@
 from lookup tables and apply nineteen field rules.
 
 Everything is one projection over the records: typing and rules are
-Column expressions, and decoding looks codes up in map columns built
-from the (small, fixed-size) lookup table and attached with a one-row
-broadcast cross join, so there is one scan and no per-column join.
+Column expressions, and decoding looks codes up in constant maps built
+from the (small, fixed-size) lookup table, so there is one scan, no join,
+and no record carries the maps along.
 """
 
 from __future__ import annotations
@@ -193,22 +193,12 @@ def lookup_for(column: str, available: set[str]) -> str | None:
 def decode_codes(df: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add `<column>_description` for each coded column that has a lookup,
     matching the value as trimmed text. Unknown or NULL codes give NULL."""
-    table = read_lookup_tables(lookups)
-    available = {r["lookup_name"] for r in table.select("lookup_name").distinct().collect()}
-    plan = {c: lookup_for(c, available) for c in df.columns}
-    plan = {c: l for c, l in plan.items() if l is not None}
-    if not plan:
-        return df
-    names = sorted(set(plan.values()))
-    maps = table.agg(*[
-        F.map_from_entries(F.collect_list(
-            F.when(F.col("lookup_name") == n, F.struct("code", "description"))
-        )).alias(f"__map_{n}")
-        for n in names
-    ])
-    j = df.crossJoin(F.broadcast(maps))
-    return j.select(
-        *df.columns,
-        *[F.try_element_at(F.col(f"__map_{l}"), strip(F.col(c).cast("string"))).alias(f"{c}_description")
-          for c, l in plan.items()],
+    descriptions: dict[str, list[Column]] = {}
+    for name, code, description in read_lookup_tables(lookups).collect():
+        descriptions.setdefault(name, []).extend([F.lit(code), F.lit(description)])
+    plan = {c: lookup_for(c, set(descriptions)) for c in df.columns}
+    maps = {name: F.create_map(*descriptions[name]) for name in set(plan.values()) - {None}}
+    texts = {c: strip(c) if kind == "string" else F.col(c).cast("string") for c, kind in df.dtypes}
+    return df.select(
+        *df.columns, *[F.try_element_at(maps[l], texts[c]).alias(f"{c}_description") for c, l in plan.items() if l is not None]
     )

@@ -103,6 +103,13 @@ def test_lookups_refuse_conflicts_and_decode_as_text(spark):
     assert "action_taken_description" not in legacy.decode_codes(recs, lookups).columns
 
 
+def test_decoding_joins_nothing_to_the_records(spark):
+    lookups = spark.createDataFrame([("sex", "1", "Male")], "lookup_name string, code string, description string")
+    out = legacy.decode_codes(spark.createDataFrame([(1,), (None,)], "applicant_sex bigint"), lookups)
+    assert {r.applicant_sex_description for r in out.collect()} == {"Male", None}
+    assert "Join" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_strict_ingest_counts_balance(spark, sf0001):
     r = legacy_plan.strict_ingest(spark, sf0001).first()
     assert r.total_rows == r.valid_rows + r.invalid_rows == 2000
