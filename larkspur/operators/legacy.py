@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur import schema
-from larkspur.functions.text import parse_double, strip
+from larkspur.functions.text import parse_double, parse_whole, strip
 
 # Integer-coded columns of the older pipeline.
 INTEGER_CODE_COLUMNS: tuple[str, ...] = (
@@ -47,12 +47,6 @@ def column_kind(name: str) -> str:
     return "string"
 
 
-def _integral(c: str) -> Column:
-    """Whole-number value of numeric text ('1.0' is 1); fractions give NULL."""
-    d = parse_double(c)
-    return F.when(d == F.floor(d), d.cast("bigint"))
-
-
 def coerce_by_name(df: DataFrame) -> DataFrame:
     """Type every column by its name; 'NA' and unparseable values become
     NULL; text columns are trimmed. Lineage columns pass through."""
@@ -63,7 +57,7 @@ def coerce_by_name(df: DataFrame) -> DataFrame:
             continue
         kind = column_kind(c)
         if kind in ("integer_code", "integer"):
-            cols.append(_integral(c).alias(c))
+            cols.append(parse_whole(c).alias(c))
         elif kind == "numeric":
             cols.append(parse_double(c).alias(c))
         else:

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from larkspur.functions.text import parse_whole
 from larkspur.operators import legacy
 from larkspur.plans import lending, quality
 from larkspur.plans import legacy as legacy_plan
@@ -146,3 +147,12 @@ def test_approx_distinct_lenders_accuracy(spark, sf001):
     ok = [abs(r.approx_lenders - r.exact) <= 0.05 * r.exact for r in rows]
     assert sum(ok) >= 0.95 * len(rows)
     assert all(r.approx_lenders == r.exact for r in rows if r.exact < 20)
+
+
+def test_whole_numbers_of_plain_and_unusual_text(spark):
+    wanted = {
+        "12": 12, "\u00a0+7\t": 7, "1.0": 1, " 2e3": 2000, "1.5": None, "": None, "NA": None, "1d": None,
+        "0" * 120 + "5": 5, "1e400": None, "9" * 309: None,
+    }
+    df = spark.createDataFrame([(v,) for v in wanted], "v string")
+    assert {r.v: r.n for r in df.select("v", parse_whole("v").alias("n")).collect()} == wanted
