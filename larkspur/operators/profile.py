@@ -1,16 +1,16 @@
 """Column profiling over whole tables.
 
-Per-column statistics are computed from one unpivoted stream of
-(column, value) pairs. The first aggregation is on (column, value), so each
-task pre-combines repeated values map-side (coded columns collapse to a
-handful of rows per task) before anything is shuffled; the per-column
-totals then aggregate those small partial results.
+Per-column statistics come from counts of (column, value) pairs. Each task
+counts the values of a column batch by batch in Arrow, so coded columns
+collapse to a handful of rows before Spark sees a pair; the counts of all
+batches are then added up by pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,20 +22,32 @@ DEFAULT_TOP_VALUE_COLUMNS: tuple[str, ...] = (
 )
 
 
-def _long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, value) pairs, values as text (NULL kept)."""
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counted = [column.value_counts() for column in batch.columns]
+        names = [pa.repeat(name, len(counts)) for name, counts in zip(batch.schema.names, counted)]
+        pairs = [names, [c.field("values") for c in counted], [c.field("counts") for c in counted]]
+        yield pa.record_batch([pa.concat_arrays(part) for part in pairs], ["column_name", "value", "records"])
+
+
+def _batch_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Records per (column_name, value) of each batch, values as text (NULL a value of its own)."""
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-    return as_text.unpivot([], list(cols), "column_name", "value")
+    return as_text.mapInArrow(_count_batches, "column_name string, value string, records long")
+
 
+def value_counts(df: DataFrame, cols: Sequence[str], tokens: Sequence[str] = ()) -> DataFrame:
+    """Rows per (column_name, value), NULL a value of its own.
 
-def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows per (column_name, value), NULL a value of its own."""
-    return _long(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("records"))
+    Source values that are one of `tokens` count as NULL."""
+    lineage = F.col("column_name").isin(*schema.LINEAGE_COLUMNS)
+    value = F.when(lineage | ~F.col("value").isin(*tokens), F.col("value"))
+    return _batch_counts(df, cols).withColumn("value", value).groupBy("column_name", "value").agg(F.sum("records").alias("records"))
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
+def profile_columns(df: DataFrame, tokens: Sequence[str] = ()) -> DataFrame:
     """Missing count and percentage and distinct non-NULL values per column."""
-    counts = value_counts(df, df.columns)
+    counts = value_counts(df, df.columns, tokens)
     per = counts.groupBy("column_name").agg(
         F.sum("records").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("records"))), F.lit(0)).alias("missing"),
@@ -83,29 +95,24 @@ def infer_column_types(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     """'integer', 'numeric' or 'string' per column from all its values,
     ignoring NULL, blank and 'NA'.
 
-    Each value is classified once (0 ignored, 1 integer, 2 other number,
-    3 text) from its trimmed form, and one global aggregation keeps the
-    largest class per column, so nothing but per-task partial maxima is
-    shuffled.
+    Each different value of a batch is classified once (0 ignored, 1 integer,
+    2 other number, 3 text) from its trimmed form, and the largest class per
+    column is kept, so nothing but per-task partial maxima is shuffled.
     """
     cols = list(cols or [c for c in df.columns if c not in schema.LINEAGE_COLUMNS])
-    trimmed = df.select(*[strip(F.col(c).cast("string")).alias(f"t{i}") for i, c in enumerate(cols)])
-
-    def klass(t):
-        return (
-            F.when(t.isNull() | (t == "") | (t == "NA"), F.lit(0))
-            .when(is_integer_text(t), F.lit(1))
-            .when(is_decimal_text(t), F.lit(2))
-            .otherwise(F.lit(3))
-        )
-
-    one = trimmed.agg(*[F.max(klass(F.col(f"t{i}"))).alias(f"k{i}") for i in range(len(cols))])
-    kinds = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.when(F.col(f"k{i}") == 1, F.lit("integer")).when(F.col(f"k{i}") == 2, F.lit("numeric"))
-            .otherwise(F.lit("string")).alias("inferred"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return one.select(F.explode(F.array(*kinds)).alias("k")).select("k.column_name", "k.inferred")
+    trimmed = _batch_counts(df, cols).select("column_name", strip("value").alias("t"))
+    t = F.col("t")
+    klass = (
+        F.when(t.isNull() | (t == "") | (t == "NA"), F.lit(0))
+        .when(is_integer_text(t), F.lit(1))
+        .when(is_decimal_text(t), F.lit(2))
+        .otherwise(F.lit(3))
+    )
+    kinds = trimmed.groupBy("column_name").agg(F.max(klass).alias("k"))
+    # An empty table has no values, but its columns are still listed.
+    columns = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return columns.join(F.broadcast(kinds), "column_name", "left").select(
+        "column_name",
+        F.when(F.col("k") == 1, F.lit("integer")).when(F.col("k") == 2, F.lit("numeric"))
+        .otherwise(F.lit("string")).alias("inferred"),
+    )

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larkspur import schema
 from larkspur.operators import profile
 from larkspur.plans import tables
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.profile_columns(tables.raw_lines(spark, tables_dir))
+    lines = tables.read_table(spark, tables_dir, "loan_applications")
+    return profile.profile_columns(lines, schema.NULL_TOKENS)
 
 
 def key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:

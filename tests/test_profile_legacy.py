@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larkspur.functions.text import parse_whole
-from larkspur.operators import legacy
+from larkspur.operators import legacy, profile
 from larkspur.plans import lending, quality
 from larkspur.plans import legacy as legacy_plan
 from larkspur import schema
@@ -149,6 +149,15 @@ def test_approx_distinct_lenders_accuracy(spark, sf001):
     assert all(r.approx_lenders == r.exact for r in rows if r.exact < 20)
 
 
+def test_values_are_counted_before_the_shuffle(spark):
+    df = spark.range(0, 4000, 1, 2).select(F.lit("7").alias("code"), F.when(F.col("id") > 0, F.lit("NA")).alias("note"))
+    assert profile._batch_counts(df, df.columns).count() <= 6
+    counts = {(r.column_name, r.value): r.records for r in profile.value_counts(df, df.columns).collect()}
+    assert counts == {("code", "7"): 4000, ("note", "NA"): 3999, ("note", None): 1}
+    missing = {r.column_name: r.missing for r in profile.profile_columns(df, ["NA"]).collect()}
+    assert missing == {"code": 0, "note": 4000}
+
+
 def test_whole_numbers_of_plain_and_unusual_text(spark):
     wanted = {
         "12": 12, "\u00a0+7\t": 7, "1.0": 1, " 2e3": 2000, "1.5": None, "": None, "NA": None, "1d": None,
